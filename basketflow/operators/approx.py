@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from basketflow.schema import CODES
 
 
-def approx_uv(log: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
+def approx_uv(log: DataFrame, key: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct users per ``key`` (relative standard deviation ``rsd``)."""
     return log.groupBy(key).agg(F.approx_count_distinct("user_id", rsd).alias("uv")).orderBy(key)
 
 
-def approx_daily_uv(coded: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_uv(coded: DataFrame, rsd: float = 0.005) -> DataFrame:
     return approx_uv(coded.where(F.col("epoch_s").isNotNull()), "date", rsd)
 
 
-def approx_hourly_uv(hourly: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_hourly_uv(hourly: DataFrame, rsd: float = 0.005) -> DataFrame:
     return approx_uv(hourly, "hour", rsd)
 
 
