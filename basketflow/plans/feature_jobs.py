@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.codes import ratio
 from basketflow.operators import features as FT
 from basketflow.operators.matrix import feature_matrix, label_balance
 from basketflow.operators.prepare import dedupe_item_catalog, history_slice, purchase_labels
@@ -48,69 +47,55 @@ TARGET_DAY = "2017-12-02"
 SCORING_DAY = "2017-12-04"
 
 
-def feature_tables(store: FeatureStore, log: DataFrame, catalog: DataFrame, day: str | dt.date) -> dict:
-    """Builders of the stored base and the eighteen feature tables, in dependency order.
+def feature_tables(store: FeatureStore, log: DataFrame, catalog: DataFrame, day: str | dt.date,
+                   shared_base: bool = True) -> dict:
+    """Builders of the stored tables, in dependency order.
 
-    Derived tables read their inputs back from the store, so each builder is cheap once its
-    inputs exist, and a rerun rebuilds only what is missing.
+    ``base`` is history aggregated once per (user, item, category). The combined blocks
+    ``users``, ``item_cats``, ``pairs``, ``categories`` and ``cross`` are rolled up from it
+    once each; the eighteen feature tables f1 to f18 are projections of those blocks (f12
+    and f18 are computed directly). Every builder reads its inputs back from the store, so
+    a rerun rebuilds only what is missing. With ``shared_base=False`` (a job that needs a
+    single block) the block is rolled up straight from the history rows instead.
     """
     L = store.load
 
-    def base():
-        return FT.fact_base(history_slice(log, day))
-
-    def f3():
-        f2 = L("f2")
-        click = F.col(F2[0])
-        return f2.select("user_id", ratio(click, F2[1]).alias(F3[0]), ratio(click, F2[2]).alias(F3[1]),
-                         ratio(click, F2[3]).alias(F3[2]))
-
-    def f4():
-        f2 = L("f2")
-        return f2.select("user_id", *[F.col(c).cast("double").alias(f"avg_{w}") for w, c in zip(USER_WORDS, F2)],
-                         *[F.lit(None).cast("double").alias(f"std_{w}") for w in USER_WORDS])
-
-    def f6():
-        f5 = L("f5")
-        buy = F.col(F5[3])
-        return f5.select("item_id", "item_category", ratio(buy, F5[0]).alias(F6[0]),
-                         ratio(buy, F5[1]).alias(F6[1]), ratio(buy, F5[2]).alias(F6[2]))
-
-    def f11():
-        f10 = L("f10")
-        click = F.col(F10[0])
-        return f10.select("item_category", ratio(click, F10[1]).alias(F11[0]),
-                          ratio(click, F10[2]).alias(F11[1]), ratio(click, F10[3]).alias(F11[2]))
-
-    def cross(names):
-        def build():
-            users_ = L("f1").join(L("f2"), "user_id").join(L("f4").select("user_id", *[f"avg_{w}" for w in USER_WORDS]), "user_id")
-            items_ = L("f7").select("item_id", *[f"avg_{w}_cnt" for w in ITEM_WORDS])
-            pairs = L("f8").join(L("f9"), ["user_id", "item_id"])
-            out = FT.cross_features(pairs, users_, items_)
-            return out.select("user_id", "item_id", *names)
-        return build
+    def facts():
+        return L("base") if shared_base else FT.event_facts(history_slice(log, day))
+
+    def item_cats():
+        ic = FT.item_category_block(facts())
+        return ic.join(FT.item_stats(ic), "item_id", "left").select("item_id", "item_category", *F5, *F6, *F7)
+
+    def cross():
+        items = L("item_cats").select("item_id", *[f"avg_{w}_cnt" for w in ITEM_WORDS]).dropDuplicates(["item_id"])
+        return FT.cross_features(L("pairs"), L("users"), items)
 
     return {
-        "base": base,
-        "f1": lambda: FT.user_block(L("base")).select("user_id", *F1),
-        "f2": lambda: FT.user_block(L("base")).select("user_id", *F2),
-        "f3": f3,
-        "f4": f4,
-        "f5": lambda: FT.item_category_block(L("base")).select("item_id", "item_category", *F5),
-        "f6": f6,
-        "f7": lambda: FT.item_stats(L("f5")),
-        "f8": lambda: FT.pair_block(L("base")).select("user_id", "item_id", *F8),
-        "f9": lambda: FT.pair_block(L("base")).select("user_id", "item_id", *F9),
-        "f10": lambda: FT.category_block(L("base")).select("item_category", *F10),
-        "f11": f11,
-        "f12": lambda: FT.pair_category_share(L("base"), dedupe_item_catalog(catalog)),
-        "f13": cross(F13),
-        "f14": cross(F14),
-        "f15": cross(F15),
-        "f16": cross(F16),
-        "f17": cross(F17),
-        "f18": lambda: FT.item_category_share(L("f5"), L("f10")),
+        "base": lambda: FT.fact_base(history_slice(log, day)),
+        "users": lambda: FT.user_block(facts()),
+        "item_cats": item_cats,
+        "pairs": lambda: FT.pair_block(facts()),
+        "categories": lambda: FT.category_block(facts()),
+        "cross": cross,
+        "f1": lambda: L("users").select("user_id", *F1),
+        "f2": lambda: L("users").select("user_id", *F2),
+        "f3": lambda: L("users").select("user_id", *F3),
+        "f4": lambda: L("users").select("user_id", *F4),
+        "f5": lambda: L("item_cats").select("item_id", "item_category", *F5),
+        "f6": lambda: L("item_cats").select("item_id", "item_category", *F6),
+        "f7": lambda: L("item_cats").select("item_id", *F7).dropDuplicates(["item_id"]),
+        "f8": lambda: L("pairs").select("user_id", "item_id", *F8),
+        "f9": lambda: L("pairs").select("user_id", "item_id", *F9),
+        "f10": lambda: L("categories").select("item_category", *F10),
+        "f11": lambda: L("categories").select("item_category", *F11),
+        "f12": lambda: FT.pair_category_share(facts(), dedupe_item_catalog(catalog)),
+        "f13": lambda: L("cross").select("user_id", "item_id", *F13),
+        "f14": lambda: L("cross").select("user_id", "item_id", *F14),
+        "f15": lambda: L("cross").select("user_id", "item_id", *F15),
+        "f16": lambda: L("cross").select("user_id", "item_id", *F16),
+        "f17": lambda: L("cross").select("user_id", "item_id", *F17),
+        "f18": lambda: FT.item_category_share(L("item_cats"), L("categories")),
     }
 
 
@@ -121,17 +106,26 @@ def build_feature_store(
     """Stores the feature tables (all, or ``only`` these and what they need) under ``root``;
     tables already stored complete are kept."""
     store = FeatureStore(spark, root)
-    builders = feature_tables(store, log, catalog, day)
-    if only is not None:
-        needed = set(only) | {"base"} | _with_dependencies(only)
+    needed = None if only is None else set(only) | _with_dependencies(only)
+    blocks = {"users", "item_cats", "pairs", "categories", "f12"}
+    shared = needed is None or len(blocks & needed) > 1
+    builders = feature_tables(store, log, catalog, day, shared_base=shared)
+    if needed is not None:
+        needed |= {"base"} if shared else set()
         builders = {k: v for k, v in builders.items() if k in needed}
     store.build(builders)
     return store
 
 
+# Stored inputs of each table besides ``base``.
 _DEPENDS = {
-    "f3": ["f2"], "f4": ["f2"], "f6": ["f5"], "f7": ["f5"], "f11": ["f10"], "f18": ["f5", "f10"],
-    **{f: ["f1", "f2", "f4", "f7", "f8", "f9", "f5"] for f in ("f13", "f14", "f15", "f16", "f17")},
+    **{f"f{i}": ["users"] for i in (1, 2, 3, 4)},
+    **{f"f{i}": ["item_cats"] for i in (5, 6, 7)},
+    **{f"f{i}": ["pairs"] for i in (8, 9)},
+    **{f"f{i}": ["categories"] for i in (10, 11)},
+    **{f"f{i}": ["cross"] for i in (13, 14, 15, 16, 17)},
+    "f18": ["item_cats", "categories"],
+    "cross": ["pairs", "users", "item_cats"],
 }
 
 
@@ -169,34 +163,25 @@ def feature_store_build(spark: SparkSession, data_dir: str, root: str | None = N
 def user_feature_job(spark, data_dir):
     """Tables f1 to f4 stored separately; returns them joined per user."""
     s = _store_for(spark, data_dir, "user_features", ["f1", "f2", "f3", "f4"])
-    return s.load("f1").join(s.load("f2"), "user_id").join(s.load("f3"), "user_id").join(s.load("f4"), "user_id") \
-        .select("user_id", *F1, *F2, *F3, *F4)
+    return s.load("users").select("user_id", *F1, *F2, *F3, *F4)
 
 
 def item_feature_job(spark, data_dir):
     """Tables f5, f6 (item-category grain) and f7 (item grain); returns them joined."""
     s = _store_for(spark, data_dir, "item_features", ["f5", "f6", "f7"])
-    f56 = _null_safe_join(s.load("f5"), s.load("f6"), ["item_id", "item_category"])
-    return f56.join(s.load("f7"), "item_id", "left").select("item_id", "item_category", *F5, *F6, *F7)
+    return s.load("item_cats").select("item_id", "item_category", *F5, *F6, *F7)
 
 
 def pair_feature_job(spark, data_dir):
     """Tables f8 and f9; returns them joined per pair."""
     s = _store_for(spark, data_dir, "pair_features", ["f8", "f9"])
-    return s.load("f8").join(s.load("f9"), ["user_id", "item_id"]).select("user_id", "item_id", *F8, *F9)
+    return s.load("pairs").select("user_id", "item_id", *F8, *F9)
 
 
 def category_feature_job(spark, data_dir):
     """Tables f10 and f11; returns them joined per category (NULL category included)."""
     s = _store_for(spark, data_dir, "category_features", ["f10", "f11"])
-    return _null_safe_join(s.load("f10"), s.load("f11"), ["item_category"]).select("item_category", *F10, *F11)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL (a NULL category is a key of its own)."""
-    r = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return s.load("categories").select("item_category", *F10, *F11)
 
 
 def pair_category_share_job(spark, data_dir):
@@ -207,10 +192,7 @@ def pair_category_share_job(spark, data_dir):
 def cross_feature_job(spark, data_dir):
     """Tables f13 to f17 stored separately; returns them joined per pair."""
     s = _store_for(spark, data_dir, "cross_features", ["f13", "f14", "f15", "f16", "f17"])
-    out = s.load("f13")
-    for t in ("f14", "f15", "f16", "f17"):
-        out = out.join(s.load(t), ["user_id", "item_id"])
-    return out.select("user_id", "item_id", *F13, *F14, *F15, *F16, *F17)
+    return s.load("cross").select("user_id", "item_id", *F13, *F14, *F15, *F16, *F17)
 
 
 def item_category_share_job(spark, data_dir):

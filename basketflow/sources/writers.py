@@ -45,8 +45,13 @@ def csv_to_columnar(spark: SparkSession, src: str, dst: str, fmt: str = "orc") -
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "date", fmt: str = "parquet") -> None:
-    """Writes one folder per value of ``column``; NULL values get a folder of their own."""
-    write_columnar(df, path, fmt=fmt, partition_by=[column])
+    """Writes one folder per value of ``column``; NULL values get a folder of their own.
+
+    Rows are first rebalanced on ``column``: adaptive execution gathers each value's rows
+    into few tasks and splits a value too big for one task, so every folder gets a few
+    right-sized files instead of one small file per task and value.
+    """
+    write_columnar(df.hint("rebalance", column), path, fmt=fmt, partition_by=[column])
 
 
 def write_bucketed(
