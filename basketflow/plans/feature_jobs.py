@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketflow.operators import features as FT
 from basketflow.operators.matrix import feature_matrix, label_balance
 from basketflow.operators.prepare import dedupe_item_catalog, history_slice, purchase_labels
-from basketflow.plans.inputs import coded_actions
+from basketflow.plans.inputs import coded_actions, next_day
 from basketflow.schema import (
     F1,
     F2,
@@ -144,7 +144,7 @@ def _with_dependencies(names: list[str]) -> set[str]:
 
 
 def _store_for(spark: SparkSession, data_dir: str, job: str, only: list[str], day=TARGET_DAY) -> FeatureStore:
-    log = coded_actions(spark, data_dir)
+    log = coded_actions(spark, data_dir, until=day)
     catalog = load_table(spark, data_dir, "item_catalog")
     return build_feature_store(spark, log, catalog, day, run_folder(spark, job), only=only)
 
@@ -153,7 +153,7 @@ def feature_store_build(spark: SparkSession, data_dir: str, root: str | None = N
                         day: str | dt.date = TARGET_DAY) -> DataFrame:
     """Builds and stores all eighteen feature tables; one row per table with its row count.
     Rerunning with the same ``root`` skips tables already stored."""
-    log = coded_actions(spark, data_dir)
+    log = coded_actions(spark, data_dir, until=day)
     catalog = load_table(spark, data_dir, "item_catalog")
     store = build_feature_store(spark, log, catalog, day, root or run_folder(spark, "feature_store"))
     rows = [(f"f{i}", store.load(f"f{i}").count()) for i in range(1, 19)]
@@ -200,24 +200,33 @@ def item_category_share_job(spark, data_dir):
     return _store_for(spark, data_dir, "item_category_share", ["f18"]).load("f18")
 
 
+def _history_facts(spark, data_dir, day):
+    return FT.event_facts(history_slice(coded_actions(spark, data_dir, until=day), day))
+
+
+def _window_log(spark, data_dir, day, days=28):
+    d = dt.date.fromisoformat(str(day))
+    return coded_actions(spark, data_dir, since=d - dt.timedelta(days=days), until=d)
+
+
 def user_conversion_job(spark, data_dir, day=TARGET_DAY):
-    return FT.user_conversion(FT.event_facts(history_slice(coded_actions(spark, data_dir), day)))
+    return FT.user_conversion(_history_facts(spark, data_dir, day))
 
 
 def user_daily_stats_job(spark, data_dir, day=TARGET_DAY):
-    return FT.user_daily_stats(coded_actions(spark, data_dir), day)
+    return FT.user_daily_stats(_window_log(spark, data_dir, day), day)
 
 
 def item_daily_stats_job(spark, data_dir, day=TARGET_DAY):
-    return FT.item_daily_stats(coded_actions(spark, data_dir), day)
+    return FT.item_daily_stats(_window_log(spark, data_dir, day), day)
 
 
 def pair_latest_per_behavior_job(spark, data_dir, day=TARGET_DAY):
-    return FT.pair_latest_per_behavior(FT.event_facts(history_slice(coded_actions(spark, data_dir), day)))
+    return FT.pair_latest_per_behavior(_history_facts(spark, data_dir, day))
 
 
 def pair_sibling_recency_gap_job(spark, data_dir, day=TARGET_DAY):
-    facts = FT.event_facts(history_slice(coded_actions(spark, data_dir), day))
+    facts = _history_facts(spark, data_dir, day)
     catalog = dedupe_item_catalog(load_table(spark, data_dir, "item_catalog"))
     return FT.pair_sibling_recency_gap(facts, catalog)
 
@@ -234,7 +243,7 @@ def prepare_action_log_job(spark, data_dir, tz: str = "UTC"):
 def build_purchase_labels_job(spark, data_dir, day=TARGET_DAY):
     """Stores the label table of target ``day``."""
     path = run_folder(spark, "labels")
-    write_columnar(purchase_labels(coded_actions(spark, data_dir), day), path)
+    write_columnar(purchase_labels(coded_actions(spark, data_dir, since=day, until=next_day(day)), day), path)
     return read_columnar(spark, path)
 
 
@@ -245,7 +254,7 @@ def stored_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY, root: str
     rolled up from one stored table instead of three scans of the log.
     """
     root = root or run_folder(spark, "matrix")
-    log = coded_actions(spark, data_dir)
+    log = coded_actions(spark, data_dir, until=next_day(day))
     write_columnar(FT.fact_base(history_slice(log, day)), f"{root}/base")
     base = read_columnar(spark, f"{root}/base")
     write_columnar(feature_matrix(log, day, base=base), f"{root}/matrix")

@@ -145,7 +145,7 @@ def score_candidate_pairs_job(spark, data_dir, day: str = SCORING_DAY):
         train_logistic_job(spark, data_dir)
     model = PipelineModel.load(model_path)
     out = run_folder(spark, "candidate_scores")
-    log = coded_actions(spark, data_dir)
+    log = coded_actions(spark, data_dir, until=day)
     pairs = load_table(spark, data_dir, "candidate_pairs")
     matrix = feature_matrix(log, day, pairs=pairs)
     write_columnar(M.score(model, matrix, keys=("user_id", "item_id")), out)
