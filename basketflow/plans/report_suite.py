@@ -77,13 +77,17 @@ class ReportSuite:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @staticmethod
+    def order(name: str) -> list:
+        return [F.desc(c[1:]) if c.startswith("-") else F.col(c) for c in REPORT_ORDER[name]]
+
     def read(self, name: str) -> DataFrame:
         df = read_report_csv(self.spark, self.path(name), REPORT_SCHEMAS[name])
-        order = [F.desc(c[1:]) if c.startswith("-") else F.col(c) for c in REPORT_ORDER[name]]
+        order = self.order(name)
         return df.orderBy(*order) if order else df
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
-        write_report_csv(df, self.path(name), single_file=name not in SPLIT_REPORTS)
+        write_report_csv(df, self.path(name), single_file=name not in SPLIT_REPORTS, order=self.order(name))
         self._stored.add(name)
         return self.read(name)
 

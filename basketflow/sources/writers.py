@@ -76,9 +76,19 @@ def write_bucketed(
     )
 
 
-def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrites a headed CSV report; small reports go to one file, large ones stay split."""
-    out = df.coalesce(1) if single_file else df
+def write_report_csv(df: DataFrame, path: str, single_file: bool = True, order: list | None = None) -> None:
+    """Overwrites a headed CSV report sorted by ``order``.
+
+    A single-file report is gathered by ``repartition(1)``: the shuffle boundary keeps the
+    work that produces the report parallel, and only the final sort and write run in one
+    task. A split report is range-sorted in parallel, one ordered file per task.
+    """
+    if single_file:
+        out = df.repartition(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
+    else:
+        out = df.orderBy(*order) if order else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

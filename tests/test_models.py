@@ -116,3 +116,11 @@ def test_profile_and_correlation_against_pandas(spark, planted):
     assert len(corr) == 66
     assert corr[("x0", "x3")] is None
     assert np.isclose(corr[("x0", "x1")], pdf["x0"].corr(pdf["x1"]))
+
+
+def test_feature_positions_name_the_model_features():
+    from basketflow.schema import F8, MATRIX_FEATURES, MODEL_FEATURES
+
+    names = [c for c in MATRIX_FEATURES if c not in set(F8)]
+    assert len(names) == 69
+    assert [names[i] for i in M.MODEL_FEATURE_POSITIONS] == MODEL_FEATURES
