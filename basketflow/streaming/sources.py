@@ -66,9 +66,14 @@ class VersionedResult:
 
 
 class KeyedDeltaTable:
-    """A keyed table upserted per micro-batch: each batch writes the full current rows of
-    the keys it changed into its own folder (a replay overwrites that folder), and a read
-    keeps, per key, the row of the newest batch. Writes cost the changed keys only."""
+    """A keyed table upserted per micro-batch.
+
+    Each batch writes the full current rows of the keys it changed into
+    ``deltas/batch=<id>`` (a replay overwrites that folder). A read keeps, per key, the row
+    of the newest batch. ``compact`` folds everything up to the newest batch into
+    ``snapshots/upto=<id>``; later reads take that snapshot plus only the newer deltas,
+    which partition pruning on ``batch`` skips straight to. Writes cost the changed keys only.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
@@ -76,12 +81,47 @@ class KeyedDeltaTable:
         self.keys = keys
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        write_columnar(changed, f"{self.root}/batch={batch_id:012d}")
+        write_columnar(changed, f"{self.root}/deltas/batch={batch_id:012d}")
+
+    def _latest_snapshot(self) -> int | None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return None
+        done = [
+            int(st.getPath().getName().split("=", 1)[1])
+            for st in fs.listStatus(folder)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        ]
+        return max(done) if done else None
+
+    def _versions(self, columns: list[str]) -> DataFrame:
+        values = [c for c in columns if c not in self.keys]
+        deltas = read_columnar(self.spark, f"{self.root}/deltas")
+        upto = self._latest_snapshot()
+        if upto is None:
+            return deltas.select(*self.keys, *values, F.col("batch").cast("long"))
+        snap = read_columnar(self.spark, f"{self.root}/snapshots/upto={upto:012d}")
+        newer = deltas.where(F.col("batch") > F.lit(upto))
+        return snap.select(*self.keys, *values, F.lit(upto).cast("long").alias("batch")).unionByName(
+            newer.select(*self.keys, *values, F.col("batch").cast("long"))
+        )
 
     def read(self, columns: list[str]) -> DataFrame:
-        deltas = read_columnar(self.spark, self.root)
         values = [c for c in columns if c not in self.keys]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-        return deltas.groupBy(*self.keys).agg(newest.alias("_row")).select(
+        return self._versions(columns).groupBy(*self.keys).agg(newest.alias("_row")).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
+
+    def compact(self, columns: list[str]) -> None:
+        """Stores the current table as a snapshot covering every batch written so far."""
+        deltas = read_columnar(self.spark, f"{self.root}/deltas")
+        upto = deltas.agg(F.max("batch")).first()[0]
+        if upto is None:
+            return
+        current = self.read(columns)
+        write_columnar(current, f"{self.root}/snapshots/upto={int(upto):012d}")

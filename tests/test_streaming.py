@@ -86,6 +86,9 @@ def test_hourly_counts_and_user_activity_survive_restarts(spark, actions):
     )
     _same(users, expected)
     assert hourly.count() > 0
+    table = ST.KeyedDeltaTable(spark, f"{root}/users/users", ["user_id"])
+    table.compact(ST.USER_ACTIVITY_COLUMNS)
+    _same(table.read(ST.USER_ACTIVITY_COLUMNS), expected)
 
 
 def test_pair_merge_is_idempotent_and_order_free(spark, actions):
