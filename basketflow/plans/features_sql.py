@@ -193,3 +193,64 @@ SELECT a.user_id, a.item_id, a.item_category,
        {', '.join(f'a.t{k} - (SELECT max(b.t{k}) FROM pl b WHERE b.user_id = a.user_id AND b.item_category = a.item_category AND b.item_id <> a.item_id) AS gap_{w}' for k, w in enumerate(_PW, 1))}
 FROM pl a
 """
+
+# The training matrix restricted to the twelve model features: label rows of the target day
+# left-joined to user, pair and item features, the item contributing its smallest history
+# category, latest times divided by 1000 and NULL features set to 0.
+_MATRIX = CODED_ACTIONS_SQL + _USERS + _ITEM_CATS + _PAIRS + _CATEGORIES + """
+, labels AS (
+  SELECT user_id, item_id, CASE WHEN max(behavior_type) = 4 THEN 1 ELSE 0 END AS label
+  FROM coded WHERE date = DATE '2017-12-02' GROUP BY user_id, item_id
+), picks AS (
+  SELECT item_id, min(item_category) AS item_category FROM item_cats GROUP BY item_id
+), items AS (
+  SELECT ic.item_id, ic.i1_click_cnt, ic.i1_buy_cnt, c.c1_click_cnt, c.c1_cart_cnt, c.c1_purchase_cnt
+  FROM picks p
+  JOIN item_cats ic ON ic.item_id = p.item_id AND ic.item_category IS NOT DISTINCT FROM p.item_category
+  LEFT JOIN categories c ON c.item_category = ic.item_category
+), joined AS (
+  SELECT l.user_id, l.item_id, l.label, u.*, p.*, i.*
+  FROM labels l
+  LEFT JOIN pair_features p ON p.user_id = l.user_id AND p.item_id = l.item_id
+  LEFT JOIN users u ON u.user_id = l.user_id
+  LEFT JOIN items i ON i.item_id = l.item_id
+)
+"""
+
+SELECT_MODEL_FEATURES_SQL = _MATRIX + """
+SELECT user_id, item_id, CAST(label AS DOUBLE) AS label,
+       coalesce(u1_latest_buy_time / 1000.0, 0) AS u1_latest_buy_time,
+       CAST(coalesce(u2_click_count, 0) AS DOUBLE) AS u2_click_count,
+       CAST(coalesce(u2_collect_count, 0) AS DOUBLE) AS u2_collect_count,
+       CAST(coalesce(u2_buy_count, 0) AS DOUBLE) AS u2_buy_count,
+       coalesce(u2_click_count / u2_collect_count, 0) AS u3_click_count_pc,
+       coalesce(u2_click_count / u2_buy_count, 0) AS u3_add_cart_count_pc,
+       CAST(coalesce(u2_click_count, 0) AS DOUBLE) AS avg_click,
+       CAST(coalesce(u2_buy_count, 0) AS DOUBLE) AS avg_buy,
+       coalesce(i1_buy_cnt / NULLIF(i1_click_cnt, 0), 0) AS i2_buy_click_pc,
+       coalesce(c1_click_cnt / c1_cart_cnt, 0) AS c2_click_cart_pc,
+       coalesce(c1_click_cnt / c1_purchase_cnt, 0) AS c2_click_purchase_pc,
+       coalesce(ui2_purchase_cnt - CAST(u2_buy_count AS DOUBLE), 0) AS f3_diff_purchase
+FROM joined
+"""
+
+LABEL_BALANCE_SQL = _MATRIX + """
+SELECT CAST(label AS DOUBLE) AS label, count(*) AS count FROM joined GROUP BY 1 ORDER BY 1
+"""
+
+THRESHOLD_METRICS_SQL = _MATRIX + """
+, per_score AS (
+  SELECT CASE WHEN coalesce(ui2_cart_cnt, 0) > 0 THEN 1.0 ELSE 0.0 END AS threshold,
+         count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+  FROM joined GROUP BY 1
+), running AS (
+  SELECT threshold, sum(n) OVER (ORDER BY threshold DESC) AS predicted,
+         sum(pos) OVER (ORDER BY threshold DESC) AS tp, sum(pos) OVER () AS positives
+  FROM per_score
+), rates AS (
+  SELECT threshold, tp / predicted AS precision, tp / NULLIF(positives, 0) AS recall FROM running
+)
+SELECT threshold, precision, recall,
+       CASE WHEN precision = 0 AND recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM rates ORDER BY threshold DESC
+"""

@@ -9,6 +9,7 @@ from basketflow.plans import ingest as IN
 from basketflow.plans import ingest_sql as IS
 from basketflow.plans import report_suite as RS
 from basketflow.plans import reports_sql as RQ
+from basketflow.plans import training as TR
 from basketflow.streaming import jobs as ST
 from basketflow.streaming import streaming_sql as SS
 from basketflow.streaming import upsert as UP
@@ -50,6 +51,9 @@ CASES = [
     ("item_daily_stats", FJ.item_daily_stats_job, FS.ITEM_DAILY_STATS_SQL),
     ("pair_latest_per_behavior", FJ.pair_latest_per_behavior_job, FS.PAIR_LATEST_PER_BEHAVIOR_SQL),
     ("pair_sibling_recency_gap", FJ.pair_sibling_recency_gap_job, FS.PAIR_SIBLING_RECENCY_GAP_SQL),
+    ("select_model_features", TR.select_model_features_job, FS.SELECT_MODEL_FEATURES_SQL),
+    ("label_balance", FJ.label_balance_job, FS.LABEL_BALANCE_SQL),
+    ("threshold_metrics", TR.threshold_metrics_job, FS.THRESHOLD_METRICS_SQL),
     ("ingest_behavior_log", IN.ingest_behavior_log, IS.INGEST_BEHAVIOR_LOG_SQL),
     ("ingest_item_catalog", IN.ingest_item_catalog, IS.INGEST_ITEM_CATALOG_SQL),
     ("convert_log_to_columnar", IN.convert_log_to_columnar, IS.CONVERT_LOG_TO_COLUMNAR_SQL),
