@@ -57,19 +57,33 @@ def _t(k: int) -> str:
     return f"t{k}"
 
 
+# The newest event of a group is kept as one long, epoch_s * 8 + code (codes fit in three
+# bits), so its maximum is the latest time with ties going to the higher code, and the
+# aggregate stays a fixed-width, code-generated hash aggregate.
+_CODE_BITS = 3
+
+
 def event_facts(hist: DataFrame) -> DataFrame:
     """Per history row: key columns, n1..n4 (1 when the row has that code, else 0),
-    t1..t4 (its epoch_s under its own code) and ``newest`` = (epoch_s, code)."""
+    t1..t4 (its epoch_s under its own code) and ``newest`` (epoch_s and code packed)."""
     b, e = F.col("behavior_type"), F.col("epoch_s")
     cols = [F.col(c) for c in FACT_KEYS]
     for k in CODES:
         cols.append((b == k).cast("long").alias(_n(k)))
     for k in CODES:
         cols.append(F.when(b == k, e).alias(_t(k)))
-    cols.append(F.struct(e.alias("epoch_s"), b.alias("code")).alias("newest"))
+    cols.append((F.shiftleft(e, _CODE_BITS) + b.cast("long")).alias("newest"))
     return hist.select(*cols)
 
 
+def newest_time(packed: str = "newest"):
+    return F.shiftright(F.col(packed), _CODE_BITS)
+
+
+def newest_code(packed: str = "newest"):
+    return F.col(packed).bitwiseAND(F.lit((1 << _CODE_BITS) - 1)).cast("int")
+
+
 def rollup(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Sums the counts and takes the latest times of ``facts`` per ``keys``."""
     aggs = [F.sum(_n(k)).cast("long").alias(_n(k)) for k in CODES]
@@ -168,9 +182,9 @@ def pair_block(facts: DataFrame) -> DataFrame:
     """f8: the time of the pair's newest event in the column of its behaviour (ties go to the
     higher code; all NULL when that code is 0); f9: null-counts per behaviour."""
     p = rollup(facts, ["user_id", "item_id"])
-    newest_code, newest_time = F.col("newest.code"), F.col("newest.epoch_s")
+    code, time = newest_code(), newest_time()
     cols = [F.col("user_id"), F.col("item_id")]
-    cols += [F.when(newest_code == k, newest_time).alias(n) for k, n in zip(CODES, F8)]
+    cols += [F.when(code == k, time).alias(n) for k, n in zip(CODES, F8)]
     cols += [_null_count(k).alias(n) for k, n in zip(CODES, F9)]
     return p.select(*cols)
 
@@ -210,24 +224,26 @@ def pair_sibling_recency_gap(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair's latest time per behaviour minus the latest time of that behaviour on the same
     user's other items of the same catalog category.
 
-    Per (user, category) the newest item is found with ``max(struct(time, item))``; the best
-    time among the other items is the group maximum for every item but that one, and for
-    it the maximum over the rest. Both are aggregates joined back on (user, category): no
-    group is ever collected into one list.
+    Per (user, category) the latest time and one item holding it are found with ``max`` and
+    ``max_by``; the best time among the other items is the group maximum for every item but
+    that one, and for it the maximum over the rest (equal to the maximum when another item
+    ties). Both are aggregates joined back on (user, category): no group is ever collected
+    into one list.
     """
     pairs = _catalogued_pairs(facts, catalog, [_t(k) for k in CODES])
     group = ["user_id", "item_category"]
     top = pairs.groupBy(*group).agg(
-        *[F.max(F.struct(F.col(_t(k)).alias("t"), F.col("item_id").alias("i"))).alias(f"m{k}") for k in CODES]
+        *[F.max(_t(k)).alias(f"m{k}") for k in CODES],
+        *[F.max_by("item_id", _t(k)).alias(f"a{k}") for k in CODES],
     )
     with_top = pairs.join(top, group, "inner")
     runner_up = with_top.groupBy(*group).agg(
-        *[F.max(F.when(F.col("item_id") != F.col(f"m{k}.i"), F.col(_t(k)))).alias(f"r{k}") for k in CODES]
+        *[F.max(F.when(~F.col("item_id").eqNullSafe(F.col(f"a{k}")), F.col(_t(k)))).alias(f"r{k}") for k in CODES]
     )
     joined = with_top.join(runner_up, group, "inner")
     gaps = []
     for k, w in zip(CODES, PAIR_WORDS):
-        others = F.when(F.col("item_id") == F.col(f"m{k}.i"), F.col(f"r{k}")).otherwise(F.col(f"m{k}.t"))
+        others = F.when(F.col("item_id").eqNullSafe(F.col(f"a{k}")), F.col(f"r{k}")).otherwise(F.col(f"m{k}"))
         gaps.append((F.col(_t(k)) - others).alias(f"gap_{w}"))
     return joined.select("user_id", "item_id", "item_category", *gaps)
 

@@ -113,7 +113,7 @@ def build_feature_store(
     if needed is not None:
         needed |= {"base"} if shared else set()
         builders = {k: v for k, v in builders.items() if k in needed}
-    store.build(builders)
+    store.build(builders, depends=_DEPENDS_WITH_BASE)
     return store
 
 
@@ -129,6 +129,13 @@ _DEPENDS = {
 }
 
 
+# The same, with every block built from the shared history aggregate.
+_DEPENDS_WITH_BASE = {
+    **_DEPENDS,
+    **{b: ["base"] for b in ("users", "item_cats", "pairs", "categories", "f12")},
+}
+
+
 def _with_dependencies(names: list[str]) -> set[str]:
     out: set[str] = set()
     todo = list(names)

@@ -7,7 +7,8 @@ skips finished tables and rebuilds the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +36,37 @@ class FeatureStore:
     def load(self, name: str) -> DataFrame:
         return read_columnar(self.spark, self.path(name), self.fmt)
 
-    def build(self, tables: dict[str, Callable[[], DataFrame]]) -> list[tuple[str, bool]]:
-        """Stores every table not yet complete; returns (name, built_now) per table."""
-        done = []
-        for name, make in tables.items():
+    def build(
+        self,
+        tables: dict[str, Callable[[], DataFrame]],
+        depends: Mapping[str, list[str]] | None = None,
+        parallel: int = 4,
+    ) -> list[tuple[str, bool]]:
+        """Stores every table not yet complete; returns (name, built_now) per table.
+
+        Without ``depends`` the tables are built one by one in the given order. With it,
+        tables are built in waves: every table whose inputs (among ``tables``) are stored is
+        written in the same wave, up to ``parallel`` Spark jobs at once.
+        """
+        built = {}
+        pending = []
+        for name in tables:
             if self.is_complete(name):
-                done.append((name, False))
-                continue
-            self.save(name, make())
-            done.append((name, True))
-        return done
+                built[name] = False
+            else:
+                pending.append(name)
+        if depends is None:
+            for name in pending:
+                self.save(name, tables[name]())
+                built[name] = True
+            return [(n, built[n]) for n in tables]
+        while pending:
+            wave = [n for n in pending if all(d in built or d not in tables for d in depends.get(n, []))]
+            if not wave:
+                raise ValueError(f"circular table dependencies among {pending}")
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                list(pool.map(lambda n: self.save(n, tables[n]()), wave))
+            for n in wave:
+                built[n] = True
+            pending = [n for n in pending if n not in built]
+        return [(n, built[n]) for n in tables]
