@@ -206,3 +206,53 @@ def new_vs_returning_daily_uv(log: DataFrame) -> DataFrame:
         .withColumn("returning_users", F.col("uv") - F.col("new_users"))
         .orderBy("date")
     )
+
+
+def daily_funnel(log: DataFrame) -> DataFrame:
+    """Per valid date: distinct users who clicked, carted and bought, and the step rates
+    carters / clickers and buyers / carters.
+
+    Users are first reduced to one row per (date, user) with flags per step (a map-side
+    aggregate), so the distinct counts need no second pass over the log.
+    """
+    b = F.col("behavior_type")
+    per_user = log.where(F.col("date").isNotNull()).groupBy("date", "user_id").agg(
+        F.max((b == CLICK).cast("int")).alias("clicked"),
+        F.max((b == CART).cast("int")).alias("carted"),
+        F.max((b == BUY).cast("int")).alias("bought"),
+    )
+    counts = per_user.groupBy("date").agg(
+        F.sum("clicked").cast("long").alias("clickers"),
+        F.sum("carted").cast("long").alias("carters"),
+        F.sum("bought").cast("long").alias("buyers"),
+    )
+    return counts.withColumns(
+        {"cart_rate": ratio("carters", "clickers"), "buy_rate": ratio("buyers", "carters")}
+    ).orderBy("date")
+
+
+def item_repurchase_interval(log: DataFrame) -> DataFrame:
+    """Per item bought again by the same user on a later date: how many such repeats there
+    are, by how many users, and the mean and median days between a user's consecutive
+    purchase dates of the item.
+
+    Purchase dates are first reduced to distinct (user, item, date); the gaps come from a
+    window over each (user, item), whose rows are that pair's purchase dates only.
+    """
+    dates = (
+        log.where((F.col("behavior_type") == BUY) & F.col("date").isNotNull())
+        .select("user_id", "item_id", "date")
+        .distinct()
+    )
+    w = Window.partitionBy("user_id", "item_id").orderBy("date")
+    gaps = dates.withColumn("gap", F.datediff("date", F.lag("date").over(w))).where(F.col("gap").isNotNull())
+    return (
+        gaps.groupBy("item_id")
+        .agg(
+            F.count(F.lit(1)).alias("repeats"),
+            F.count_distinct("user_id").alias("users"),
+            F.avg("gap").alias("mean_days"),
+            F.percentile_approx("gap", 0.5, 10000).cast("int").alias("median_days"),
+        )
+        .orderBy(F.desc("repeats"), "item_id")
+    )

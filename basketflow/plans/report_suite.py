@@ -218,3 +218,11 @@ def top_categories_by_buys_report(spark, data_dir):
 
 def new_vs_returning_daily_uv_report(spark, data_dir):
     return R.new_vs_returning_daily_uv(hourly_log(spark, data_dir))
+
+
+def daily_funnel_report(spark, data_dir):
+    return R.daily_funnel(hourly_log(spark, data_dir))
+
+
+def item_repurchase_interval_report(spark, data_dir):
+    return R.item_repurchase_interval(hourly_log(spark, data_dir))

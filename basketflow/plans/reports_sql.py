@@ -144,3 +144,27 @@ SELECT d.date, count(*) AS uv,
        count(*) - CAST(sum(CASE WHEN d.date = f.first_date THEN 1 ELSE 0 END) AS BIGINT) AS returning_users
 FROM user_days d JOIN firsts f USING (user_id) GROUP BY d.date ORDER BY d.date
 """
+
+DAILY_FUNNEL_SQL = PARSED_BEHAVIOR_LOG_SQL + """
+, per_user AS (
+  SELECT date, user_id, max(CASE WHEN behavior_type = 1 THEN 1 ELSE 0 END) AS clicked,
+         max(CASE WHEN behavior_type = 3 THEN 1 ELSE 0 END) AS carted,
+         max(CASE WHEN behavior_type = 4 THEN 1 ELSE 0 END) AS bought
+  FROM parsed WHERE date IS NOT NULL GROUP BY date, user_id
+)
+SELECT date, CAST(sum(clicked) AS BIGINT) AS clickers, CAST(sum(carted) AS BIGINT) AS carters,
+       CAST(sum(bought) AS BIGINT) AS buyers,
+       sum(carted) / NULLIF(sum(clicked), 0) AS cart_rate, sum(bought) / NULLIF(sum(carted), 0) AS buy_rate
+FROM per_user GROUP BY date ORDER BY date
+"""
+
+# The median is the lower median, as the job's quantile summary returns it for small groups.
+ITEM_REPURCHASE_INTERVAL_SQL = PARSED_BEHAVIOR_LOG_SQL + """
+, dates AS (SELECT DISTINCT user_id, item_id, date FROM parsed WHERE behavior_type = 4 AND date IS NOT NULL)
+, gaps AS (
+  SELECT user_id, item_id, date - lag(date) OVER (PARTITION BY user_id, item_id ORDER BY date) AS gap FROM dates
+)
+SELECT item_id, count(*) AS repeats, count(DISTINCT user_id) AS users, avg(gap) AS mean_days,
+       CAST(quantile_disc(gap, 0.5) AS INTEGER) AS median_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY item_id ORDER BY repeats DESC, item_id
+"""

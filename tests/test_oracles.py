@@ -36,6 +36,7 @@ CASES = [
     ("top_items_by_buys_daily", RS.top_items_by_buys_daily_report, RQ.TOP_ITEMS_BY_BUYS_DAILY_SQL),
     ("top_categories_by_buys", RS.top_categories_by_buys_report, RQ.TOP_CATEGORIES_BY_BUYS_SQL),
     ("new_vs_returning_daily_uv", RS.new_vs_returning_daily_uv_report, RQ.NEW_VS_RETURNING_DAILY_UV_SQL),
+    ("daily_funnel", RS.daily_funnel_report, RQ.DAILY_FUNNEL_SQL),
     ("parse_event_time", IN.parse_event_time_job, RQ.PARSE_EVENT_TIME_SQL),
     ("prepare_action_log", FJ.prepare_action_log_job, FS.PREPARE_ACTION_LOG_SQL),
     ("build_purchase_labels", FJ.build_purchase_labels_job, FS.BUILD_PURCHASE_LABELS_SQL),
@@ -81,3 +82,8 @@ ODD_CASES = [c for c in CASES if not c[0].startswith("stream_")]
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir).toPandas(), duck(sql, odd_dir))
+
+
+def test_repurchase_interval_against_reference_sql(spark, sf001):
+    got = RS.item_repurchase_interval_report(spark, sf001).toPandas()
+    assert_same_rows(got, duck(RQ.ITEM_REPURCHASE_INTERVAL_SQL, sf001))
