@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketflow.operators import features as FT
 from basketflow.operators.matrix import feature_matrix, label_balance
@@ -36,7 +35,6 @@ from basketflow.schema import (
     F16,
     F17,
     ITEM_WORDS,
-    USER_WORDS,
 )
 from basketflow.sources.feature_store import FeatureStore
 from basketflow.sources.tables import load_table

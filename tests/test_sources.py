@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.codes import hour_text_parts
 from basketflow.operators.prepare import prepare_action_log
-from basketflow.schema import BEHAVIOR_LOG_SCHEMA
 from basketflow.sources.tables import load_table
 from basketflow.sources.text import read_behavior_log, read_item_catalog, read_typed_delimited
 from basketflow.sources.writers import (
