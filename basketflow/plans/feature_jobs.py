@@ -252,16 +252,19 @@ def build_purchase_labels_job(spark, data_dir, day=TARGET_DAY):
     return read_columnar(spark, path)
 
 
-def stored_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY, root: str | None = None) -> DataFrame:
-    """Builds the training matrix of target ``day`` and stores it; returns the stored table.
+def stored_base(spark: SparkSession, log: DataFrame, day, path: str) -> DataFrame:
+    """Writes the history aggregate of target ``day`` to ``path`` and reads it back, so the
+    feature blocks are rolled up from one stored table instead of separate scans of the log
+    (and a lost executor recomputes from the table, not from the log)."""
+    write_columnar(FT.fact_base(history_slice(log, day)), path)
+    return read_columnar(spark, path)
 
-    The history aggregate is written first and read back, so the three feature blocks are
-    rolled up from one stored table instead of three scans of the log.
-    """
+
+def stored_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY, root: str | None = None) -> DataFrame:
+    """Builds the training matrix of target ``day`` and stores it; returns the stored table."""
     root = root or run_folder(spark, "matrix")
     log = coded_actions(spark, data_dir, until=next_day(day))
-    write_columnar(FT.fact_base(history_slice(log, day)), f"{root}/base")
-    base = read_columnar(spark, f"{root}/base")
+    base = stored_base(spark, log, day, f"{root}/base")
     write_columnar(feature_matrix(log, day, base=base), f"{root}/matrix")
     return read_columnar(spark, f"{root}/matrix")
 

@@ -254,3 +254,15 @@ SELECT threshold, precision, recall,
        CASE WHEN precision = 0 AND recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
 FROM rates ORDER BY threshold DESC
 """
+
+# The twelve model features divided by their sample deviation over all rows, 0 where the
+# deviation is 0 or undefined; no centring.
+SCALE_MODEL_FEATURES_SQL = f"""
+WITH selected AS ({SELECT_MODEL_FEATURES_SQL})
+SELECT user_id, item_id, label,
+       {', '.join(f"coalesce({c} / NULLIF(stddev_samp({c}) OVER (), 0), 0) AS {c}" for c in (
+           'u1_latest_buy_time', 'u2_click_count', 'u2_collect_count', 'u2_buy_count', 'u3_click_count_pc',
+           'u3_add_cart_count_pc', 'avg_click', 'avg_buy', 'i2_buy_click_pc', 'c2_click_cart_pc',
+           'c2_click_purchase_pc', 'f3_diff_purchase'))}
+FROM selected
+"""

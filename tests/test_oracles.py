@@ -53,6 +53,7 @@ CASES = [
     ("pair_latest_per_behavior", FJ.pair_latest_per_behavior_job, FS.PAIR_LATEST_PER_BEHAVIOR_SQL),
     ("pair_sibling_recency_gap", FJ.pair_sibling_recency_gap_job, FS.PAIR_SIBLING_RECENCY_GAP_SQL),
     ("select_model_features", TR.select_model_features_job, FS.SELECT_MODEL_FEATURES_SQL),
+    ("scale_model_features", TR.scale_model_features_job, FS.SCALE_MODEL_FEATURES_SQL),
     ("label_balance", FJ.label_balance_job, FS.LABEL_BALANCE_SQL),
     ("threshold_metrics", TR.threshold_metrics_job, FS.THRESHOLD_METRICS_SQL),
     ("ingest_behavior_log", IN.ingest_behavior_log, IS.INGEST_BEHAVIOR_LOG_SQL),
