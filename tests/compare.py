@@ -65,11 +65,11 @@ def _key(row):
     return tuple((v is None, str(type(v).__name__), v if v is not None else 0) for v in row)
 
 
-def assert_same_rows(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, rel: float = 1e-6) -> None:
-    assert list(spark_pdf.columns) == list(oracle_pdf.columns), (list(spark_pdf.columns), list(oracle_pdf.columns))
+def assert_same_rows(spark_pdf: pd.DataFrame, expected_pdf: pd.DataFrame, rel: float = 1e-6) -> None:
+    assert list(spark_pdf.columns) == list(expected_pdf.columns), (list(spark_pdf.columns), list(expected_pdf.columns))
     a = sorted(rows(spark_pdf), key=_key)
-    b = sorted(rows(oracle_pdf), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
+    b = sorted(rows(expected_pdf), key=_key)
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, float) or isinstance(v, float):
