@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -119,14 +120,28 @@ def train_logistic_full_matrix_job(spark, data_dir):
     return _train_job(spark, data_dir, "logistic_full_matrix")
 
 
-def compare_models_job(spark, data_dir):
-    """Precision, recall and F1 of the four classifiers on their own test rows."""
+COMPARED_MODELS = ("logistic", "logistic_pca", "random_forest", "gbt")
+
+
+def compare_models_job(spark, data_dir, parallelism: int = 4):
+    """Precision, recall and F1 of the four classifiers on their own test rows.
+
+    The four pipelines are fitted from ``parallelism`` driver threads at once, as MLlib's
+    tuning tools do, so small fits share the cluster instead of queueing.
+    """
     out = run_folder(spark, "compare_models")
     matrix = stored_matrix(spark, data_dir, root=f"{out}/matrix")
-    frames = []
-    for name in ("logistic", "logistic_pca", "random_forest", "gbt"):
-        preds = train_and_score(spark, matrix, name, f"{models_folder(spark, data_dir)}/{name}", f"{out}/{name}")
-        frames.append(EV.classification_metrics(preds).select(F.lit(name).alias("model"), "*"))
+    models = models_folder(spark, data_dir)
+
+    def fit(name):
+        return train_and_score(spark, matrix, name, f"{models}/{name}", f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        predictions = list(pool.map(fit, COMPARED_MODELS))
+    frames = [
+        EV.classification_metrics(preds).select(F.lit(name).alias("model"), "*")
+        for name, preds in zip(COMPARED_MODELS, predictions)
+    ]
     table = frames[0]
     for f in frames[1:]:
         table = table.unionByName(f)
