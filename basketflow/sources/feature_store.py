@@ -1,8 +1,8 @@
 """A folder of named feature tables that can be rebuilt table by table.
 
-Each table is written to ``<root>/<name>``; Spark's ``_SUCCESS`` marker, written last by
-the committer, tells a finished table from one a stopped job left half-written. A rerun
-skips finished tables and rebuilds the rest.
+Each table is written to ``<root>/<name>`` and then marked complete; the marker tells a
+finished table from one a stopped job left half-written. A rerun skips finished tables and
+rebuilds the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.sources.writers import read_columnar, write_columnar
+from basketflow.sources.writers import is_complete, mark_complete, read_columnar, write_columnar
 
 
 class FeatureStore:
@@ -25,13 +25,11 @@ class FeatureStore:
         return f"{self.root}/{name}"
 
     def is_complete(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
-        return bool(marker.getFileSystem(hconf).exists(marker))
+        return is_complete(self.spark, self.path(name))
 
     def save(self, name: str, df: DataFrame) -> None:
         write_columnar(df, self.path(name), fmt=self.fmt, mode="overwrite")
+        mark_complete(self.spark, self.path(name))
 
     def load(self, name: str) -> DataFrame:
         return read_columnar(self.spark, self.path(name), self.fmt)

@@ -28,6 +28,27 @@ def write_columnar(
     writer.format(fmt).save(path)
 
 
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leaves an empty marker in folder ``path`` once a table there is fully written.
+    Readers skip files whose names start with an underscore."""
+    p, fs = _fs_path(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}")
+    fs.create(p, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}")
+    return bool(fs.exists(p))
+
+
 def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scans an ORC or Parquet table, discovering its partition folders."""
     return spark.read.format(fmt).load(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketflow.sources.writers import read_columnar, write_columnar
+from basketflow.sources.writers import COMPLETE_MARKER, mark_complete, read_columnar, write_columnar
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -42,7 +42,9 @@ class VersionedResult:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write_columnar(df, f"{self.root}/batch={batch_id:012d}", files=1)
+        path = f"{self.root}/batch={batch_id:012d}"
+        write_columnar(df, path, files=1)
+        mark_complete(self.spark, path)
 
     def latest(self) -> str | None:
         jvm = self.spark.sparkContext._jvm
@@ -54,7 +56,7 @@ class VersionedResult:
         done = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE_MARKER)):
                 done.append(name)
         return f"{self.root}/{max(done)}" if done else None
 
@@ -94,7 +96,7 @@ class KeyedDeltaTable:
             int(st.getPath().getName().split("=", 1)[1])
             for st in fs.listStatus(folder)
             if st.getPath().getName().startswith("upto=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE_MARKER))
         ]
         return max(done) if done else None
 
@@ -124,4 +126,6 @@ class KeyedDeltaTable:
         if upto is None:
             return
         current = self.read(columns)
-        write_columnar(current, f"{self.root}/snapshots/upto={int(upto):012d}")
+        path = f"{self.root}/snapshots/upto={int(upto):012d}"
+        write_columnar(current, path)
+        mark_complete(self.spark, path)
