@@ -17,11 +17,12 @@ def write_columnar(
 ) -> None:
     """Writes a compressed ORC or Parquet table.
 
-    ``files`` caps the number of output files with ``coalesce`` (1 for small dimension
-    tables); without it Spark writes one file per task. ``mode='errorifexists'`` fails when
-    ``path`` already exists and leaves it untouched.
+    ``files`` caps the number of output files (1 for small dimension tables). The cap is a
+    ``repartition``: its shuffle boundary keeps the work that produces the rows parallel and
+    only the final write runs in ``files`` tasks. Without it Spark writes one file per task.
+    ``mode='errorifexists'`` fails when ``path`` already exists and leaves it untouched.
     """
-    out = df.coalesce(files) if files else df
+    out = df.repartition(files) if files else df
     writer = out.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
