@@ -166,25 +166,28 @@ def feature_store_build(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def user_feature_job(spark, data_dir):
-    """Tables f1 to f4 stored separately; returns them joined per user."""
+    """Stores tables f1 to f4 separately; returns the stored user block they are cut from
+    (all four side by side, one row per user)."""
     s = _store_for(spark, data_dir, "user_features", ["f1", "f2", "f3", "f4"])
     return s.load("users").select("user_id", *F1, *F2, *F3, *F4)
 
 
 def item_feature_job(spark, data_dir):
-    """Tables f5, f6 (item-category grain) and f7 (item grain); returns them joined."""
+    """Stores f5 and f6 (item-category grain) and f7 (item grain); returns the stored block
+    they are cut from, one row per (item, category) with the item's f7 values repeated."""
     s = _store_for(spark, data_dir, "item_features", ["f5", "f6", "f7"])
     return s.load("item_cats").select("item_id", "item_category", *F5, *F6, *F7)
 
 
 def pair_feature_job(spark, data_dir):
-    """Tables f8 and f9; returns them joined per pair."""
+    """Stores tables f8 and f9; returns the stored pair block they are cut from."""
     s = _store_for(spark, data_dir, "pair_features", ["f8", "f9"])
     return s.load("pairs").select("user_id", "item_id", *F8, *F9)
 
 
 def category_feature_job(spark, data_dir):
-    """Tables f10 and f11; returns them joined per category (NULL category included)."""
+    """Stores tables f10 and f11; returns the stored category block they are cut from (the
+    NULL category included)."""
     s = _store_for(spark, data_dir, "category_features", ["f10", "f11"])
     return s.load("categories").select("item_category", *F10, *F11)
 
@@ -195,7 +198,7 @@ def pair_category_share_job(spark, data_dir):
 
 
 def cross_feature_job(spark, data_dir):
-    """Tables f13 to f17 stored separately; returns them joined per pair."""
+    """Stores tables f13 to f17 separately; returns the stored cross block they are cut from."""
     s = _store_for(spark, data_dir, "cross_features", ["f13", "f14", "f15", "f16", "f17"])
     return s.load("cross").select("user_id", "item_id", *F13, *F14, *F15, *F16, *F17)
 
