@@ -16,7 +16,7 @@ from basketflow.plans.ingest import TYPED_LOG_COLUMNS, landing_rows
 from basketflow.schema import ACTION_LOG_SCHEMA, BUY, CART, CLICK, FAVOURITE
 from basketflow.sources.tables import table_path
 from basketflow.sources.writers import read_columnar
-from basketflow.streaming.sources import KeyedDeltaTable, VersionedResult, file_stream
+from basketflow.streaming.sources import IncrementLog, KeyedDeltaTable, file_stream
 from basketflow.workspace import run_folder
 
 CODED_COLUMNS = ["user_id", "item_id", "item_category", "behavior_type", "epoch_s", "date", "hour"]
@@ -76,24 +76,40 @@ def _coded_stream(spark, source, max_files_per_trigger=None) -> DataFrame:
 
 
 def daily_pv_uv_streams(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Two stateful streams: page views per date, and distinct users per date (users are
-    de-duplicated per date in the state store, then counted). Each publishes its whole,
-    small per-date table per batch."""
+                        available_now: bool = True, late_after: str | None = None) -> list[StreamingQuery]:
+    """Two streams over timestamped rows: page views and first visits per date.
+
+    Page views need no state: each micro-batch's per-date counts are written as an
+    increment. Visitors are de-duplicated per (date, user) in the state store and each
+    batch's first visits are counted the same way. By default a user-day is remembered
+    forever, so rows arriving arbitrarily late still count; ``late_after`` (for example
+    '3 days') sets an event-time watermark on the day instead, which lets the state of days
+    older than that be dropped, at the price of ignoring visits that arrive later still (and
+    visits on 1970-01-01, where the watermark starts).
+    """
     coded = _coded_stream(spark, source, max_files_per_trigger).where(F.col("epoch_s").isNotNull())
-    pv = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"))
-    uv = coded.dropDuplicates(["date", "user_id"]).groupBy("date").agg(F.count(F.lit(1)).alias("uv"))
-    out = []
-    for name, agg in (("pv", pv), ("uv", uv)):
-        table = VersionedResult(spark, f"{root}/{name}")
-        writer = agg.writeStream.outputMode("complete").foreachBatch(lambda df, bid, t=table: t.write(df, bid))
-        out.append(_start(writer, f"{root}/checkpoint_{name}", available_now))
-    return out
+    coded = coded.withColumn("day_start", F.to_timestamp(F.col("date")))
+    pv_log, uv_log = IncrementLog(spark, f"{root}/pv"), IncrementLog(spark, f"{root}/uv")
+
+    def pv_batch(df, batch_id):
+        pv_log.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("pv")), batch_id)
+
+    def uv_batch(df, batch_id):
+        uv_log.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("uv")), batch_id)
+
+    visits = coded.select("day_start", "date", "user_id")
+    if late_after:
+        visits = visits.withWatermark("day_start", late_after)
+    first_visits = visits.dropDuplicates(["day_start", "user_id"])
+    return [
+        _start(coded.writeStream.foreachBatch(pv_batch), f"{root}/checkpoint_pv", available_now),
+        _start(first_visits.writeStream.outputMode("append").foreachBatch(uv_batch), f"{root}/checkpoint_uv", available_now),
+    ]
 
 
 def read_daily_pv_uv(spark: SparkSession, root: str) -> DataFrame:
-    pv = VersionedResult(spark, f"{root}/pv").read("date date, pv bigint")
-    uv = VersionedResult(spark, f"{root}/uv").read("date date, uv bigint")
+    pv = IncrementLog(spark, f"{root}/pv").read(["date"], ["pv"], "date date, pv bigint")
+    uv = IncrementLog(spark, f"{root}/uv").read(["date"], ["uv"], "date date, uv bigint")
     return pv.join(uv, "date", "full").select("date", F.coalesce("pv", F.lit(0)).cast("long").alias("pv"),
                                                F.coalesce("uv", F.lit(0)).cast("long").alias("uv")).orderBy("date")
 
@@ -107,22 +123,31 @@ def stream_daily_pv_uv(spark, data_dir):
 
 def hourly_behavior_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Events per one-hour event-time window and behaviour code. Late rows keep counting
-    (no watermark), so the per-window counts live in the state store."""
+    """Events per one-hour event-time window and behaviour code. Each micro-batch's counts
+    are written as an increment, so late rows add to their window whenever they arrive and
+    the stream keeps no state."""
     coded = _coded_stream(spark, source, max_files_per_trigger).where(F.col("epoch_s").isNotNull())
-    counts = coded.groupBy(F.window(F.timestamp_seconds("epoch_s"), "1 hour"), "behavior_type").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select(F.col("window.start").alias("window_start"), "behavior_type", "events")
-    table = VersionedResult(spark, f"{root}/result")
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.write(df, bid))
-    return _start(writer, f"{root}/checkpoint", available_now)
+    increments = IncrementLog(spark, f"{root}/result")
+
+    def batch(df, batch_id):
+        counts = df.groupBy(F.window(F.timestamp_seconds("epoch_s"), "1 hour"), "behavior_type").agg(
+            F.count(F.lit(1)).alias("events")
+        ).select(F.col("window.start").alias("window_start"), "behavior_type", "events")
+        increments.write(counts, batch_id)
+
+    return _start(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
+
+
+def read_hourly_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
+    return IncrementLog(spark, f"{root}/result").read(
+        ["window_start", "behavior_type"], ["events"], "window_start timestamp, behavior_type int, events bigint"
+    ).orderBy("window_start", "behavior_type")
 
 
 def stream_hourly_behavior_counts(spark, data_dir):
     root = run_folder(spark, "stream_hourly_behavior")
     run_to_end(hourly_behavior_stream(spark, table_path(data_dir, "user_actions"), root))
-    return VersionedResult(spark, f"{root}/result").read("window_start timestamp, behavior_type int, events bigint") \
-        .orderBy("window_start", "behavior_type")
+    return read_hourly_behavior_counts(spark, root)
 
 
 USER_ACTIVITY_COLUMNS = ["user_id", "last_click", "last_favourite", "last_cart", "last_buy", "last_seen", "events"]

@@ -31,40 +31,34 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType | str, fmt:
     return reader.load(path)
 
 
-class VersionedResult:
-    """A small result table rewritten in full per micro-batch, one folder per batch id.
+class IncrementLog:
+    """Per-batch increments of additive counts, one folder per micro-batch id.
 
-    A replayed batch overwrites its own folder; readers take the newest complete version.
+    A replayed batch overwrites its own folder, so nothing is counted twice; a read sums the
+    increments per key. Counting this way needs no streaming state, and late rows simply add
+    to their key in the batch they arrive in.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, increments: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/batch={batch_id:012d}"
-        write_columnar(df, path, files=1)
+        write_columnar(increments, path)
         mark_complete(self.spark, path)
 
-    def latest(self) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return None
-        done = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE_MARKER)):
-                done.append(name)
-        return f"{self.root}/{max(done)}" if done else None
-
-    def read(self, schema: str) -> DataFrame:
-        path = self.latest()
-        if path is None:
+    def read(self, keys: list[str], counts: list[str], schema: str) -> DataFrame:
+        if not _exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema)
-        return read_columnar(self.spark, path)
+        deltas = read_columnar(self.spark, self.root)
+        return deltas.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 class KeyedDeltaTable:

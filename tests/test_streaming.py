@@ -75,17 +75,18 @@ def test_hourly_counts_and_user_activity_survive_restarts(spark, actions):
         ST.user_latest_activity_stream(spark, src, f"{root}/users"),
     ])
     coded = prepare_action_log(actions)
-    total = coded.where("epoch_s IS NOT NULL").count()
-    hourly = spark.read.parquet(f"{root}/hourly/result")
-    latest = ST.VersionedResult(spark, f"{root}/hourly/result").latest()
-    assert spark.read.parquet(latest).agg(F.sum("events")).first()[0] == total
+    timed = coded.where("epoch_s IS NOT NULL")
+    hourly = ST.read_hourly_behavior_counts(spark, f"{root}/hourly")
+    expected_hourly = timed.groupBy(
+        F.window(F.timestamp_seconds("epoch_s"), "1 hour").start.alias("window_start"), "behavior_type"
+    ).agg(F.count(F.lit(1)).alias("events"))
+    _same(hourly, expected_hourly)
     users = ST.read_user_latest_activity(spark, f"{root}/users")
     b, e = F.col("behavior_type"), F.col("epoch_s")
     expected = coded.groupBy("user_id").agg(
         *[F.max(F.when(b == k, e)) for k in (1, 2, 3, 4)], F.max(e), F.count(F.lit(1))
     )
     _same(users, expected)
-    assert hourly.count() > 0
     table = ST.KeyedDeltaTable(spark, f"{root}/users/users", ["user_id"])
     table.compact(ST.USER_ACTIVITY_COLUMNS)
     _same(table.read(ST.USER_ACTIVITY_COLUMNS), expected)
@@ -103,3 +104,16 @@ def test_pair_merge_is_idempotent_and_order_free(spark, actions):
     backward.merge_dates(coded, list(reversed(dates)))
     _same(forward.read(), backward.read())
     assert forward.read().count() == coded.where("epoch_s IS NOT NULL").select("user_id", "item_id").distinct().count()
+
+
+def test_daily_visitors_with_a_watermark_match_when_nothing_is_late(spark, actions):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # The watermark starts at the epoch, so rows stamped 0 count only without one.
+    ordered = actions.where("timestamp > 0")
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    ordered.write.mode("append").parquet(src)
+    for q in ST.daily_pv_uv_streams(spark, src, root, late_after="400 days"):
+        ST.run_to_end(q)
+    coded = prepare_action_log(ordered)
+    expected = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
+    _same(ST.read_daily_pv_uv(spark, root), expected.select("date", "pv", "uv"))
