@@ -106,6 +106,22 @@ def test_pair_merge_is_idempotent_and_order_free(spark, actions):
     assert forward.read().count() == coded.where("epoch_s IS NOT NULL").select("user_id", "item_id").distinct().count()
 
 
+def test_pair_table_compaction_keeps_totals(spark, actions):
+    coded = prepare_action_log(actions)
+    dates = sorted(r[0] for r in coded.where("epoch_s IS NOT NULL").select("date").distinct().collect())
+    full = PairCountTable(spark, tempfile.mkdtemp(prefix="pairs-"))
+    full.merge_dates(coded)
+    table = PairCountTable(spark, tempfile.mkdtemp(prefix="pairs-"))
+    half = len(dates) // 2
+    table.merge_dates(coded, dates[:half])
+    table.compact()
+    table.merge_dates(coded, dates[half - 3:])      # overlaps dates already in the snapshot
+    table.merge_date(coded, dates[0])
+    _same(table.read(), full.read())
+    table.compact()
+    _same(table.read(), full.read())
+
+
 def test_daily_visitors_with_a_watermark_match_when_nothing_is_late(spark, actions):
     root = tempfile.mkdtemp(prefix="stream-")
     # The watermark starts at the epoch, so rows stamped 0 count only without one.
