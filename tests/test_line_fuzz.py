@@ -80,3 +80,48 @@ def test_parser_agrees_with_the_rules(spark):
             continue
         assert key in got, repr(line)
         assert got[key][0] == want, (repr(line), got[key][0], want)
+
+
+def python_time(text):
+    if text is None:
+        return None
+    t = re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", text)
+    if not TIME.fullmatch(t) or int(t[11:]) > 23:
+        return None
+    try:
+        return dt.date.fromisoformat(t[:10]), int(t[11:])
+    except ValueError:
+        return None
+
+
+def test_event_time_parsing_agrees_with_the_rules(spark):
+    from basketflow.operators.prepare import parse_event_time
+
+    rng = random.Random(11)
+    texts = [None]
+    for _ in range(400):
+        t = f"{rng.randint(2013, 2015)}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d} {rng.randint(0, 25):02d}"
+        m = rng.random()
+        if m < 0.15:
+            t = rng.choice([" ", "\t", "  "]) + t + rng.choice(["", " ", "\n"])
+        elif m < 0.25:
+            t = t[:-1]
+        elif m < 0.3:
+            t = t.replace("-", "/")
+        elif m < 0.33:
+            t = "1970-01-01 00"
+        texts.append(t)
+    raw = spark.createDataFrame(
+        [(i, i, 1, "", 1, t) for i, t in enumerate(texts)],
+        "user_id long, item_id long, behavior_type int, user_geohash string, item_category long, time string",
+    )
+    got = {r["user_id"]: r for r in parse_event_time(raw).collect()}
+    for i, t in enumerate(texts):
+        want = python_time(t)
+        r = got[i]
+        if want is None:
+            assert (r["date"], r["hour"], r["epoch_s"]) == (None, None, None), repr(t)
+        else:
+            assert (r["date"], r["hour"]) == want, repr(t)
+            epoch = (want[0] - dt.date(1970, 1, 1)).days * 86400 + want[1] * 3600
+            assert r["epoch_s"] == epoch and r["user_geohash"] is None
