@@ -112,15 +112,14 @@ def user_block(facts: DataFrame, sentinel: int = MISSING_TIME_SENTINEL) -> DataF
     equals the count and the sample deviation is NULL.
     """
     u = rollup(facts, ["user_id"])
+    counts = [_null_count(k) for k in CODES]
     cols = [F.col("user_id")]
     cols += [F.coalesce(F.col(_t(k)), F.lit(sentinel)).cast("long").alias(n) for k, n in zip(CODES, F1)]
-    cols += [_null_count(k).alias(n) for k, n in zip(CODES, F2)]
-    out = u.select(*cols)
-    click = F2[0]
-    out = out.withColumns({F3[0]: ratio(click, F2[1]), F3[1]: ratio(click, F2[2]), F3[2]: ratio(click, F2[3])})
-    avgs = {f"avg_{w}": F.col(c).cast("double") for w, c in zip(USER_WORDS, F2)}
-    stds = {f"std_{w}": F.lit(None).cast("double") for w in USER_WORDS}
-    return out.withColumns(avgs).withColumns(stds).select("user_id", *F1, *F2, *F3, *F4)
+    cols += [c.alias(n) for c, n in zip(counts, F2)]
+    cols += [ratio(counts[0], counts[i]).alias(n) for i, n in zip((1, 2, 3), F3)]
+    cols += [c.cast("double").alias(f"avg_{w}") for c, w in zip(counts, USER_WORDS)]
+    cols += [F.lit(None).cast("double").alias(f"std_{w}") for w in USER_WORDS]
+    return u.select(*cols)
 
 
 def user_conversion(facts: DataFrame) -> DataFrame:
@@ -260,15 +259,20 @@ def cross_features(pairs: DataFrame, users: DataFrame, items: DataFrame) -> Data
     return j.select("user_id", "item_id", *cross_columns())
 
 
+def cross_expressions() -> dict:
+    """The 20 cross features by name, as expressions over joined pair, user and item columns."""
+    exprs = {}
+    exprs.update({n: F.col(p) - F.col(u) for p, u, n in zip(F8, F1, F13)})
+    exprs.update({n: F.col(p) - F.col(F1[3]) for p, n in zip(F8, F14)})
+    exprs.update({n: (F.col(p) - F.col(f"avg_{w}")).cast("double") for p, w, n in zip(F9, USER_WORDS, F15)})
+    exprs.update({n: (F.col(p) - F.col(f"avg_{w}_cnt")).cast("double") for p, w, n in zip(F9, ITEM_WORDS, F16)})
+    exprs.update({n: ratio(p, u) for p, u, n in zip(F9, F2, F17)})
+    return exprs
+
+
 def cross_columns() -> list:
-    """The 20 cross-feature expressions over joined pair, user and item columns."""
-    cols = []
-    cols += [(F.col(p) - F.col(u)).alias(n) for p, u, n in zip(F8, F1, F13)]
-    cols += [(F.col(p) - F.col(F1[3])).alias(n) for p, n in zip(F8, F14)]
-    cols += [(F.col(p) - F.col(f"avg_{w}")).cast("double").alias(n) for p, w, n in zip(F9, USER_WORDS, F15)]
-    cols += [(F.col(p) - F.col(f"avg_{w}_cnt")).cast("double").alias(n) for p, w, n in zip(F9, ITEM_WORDS, F16)]
-    cols += [ratio(p, u).alias(n) for p, u, n in zip(F9, F2, F17)]
-    return cols
+    """The 20 cross-feature columns over joined pair, user and item columns."""
+    return [e.alias(n) for n, e in cross_expressions().items()]
 
 
 # --- daily statistics over a window of dates ---------------------------------------------

@@ -16,9 +16,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.functions.codes import ratio
 from basketflow.operators.features import (
     category_block,
-    cross_columns,
+    cross_expressions,
     fact_base,
     item_category_block,
     pair_block,
@@ -37,7 +38,6 @@ from basketflow.schema import (
     MISSING_TIME_SENTINEL,
     RESCALED_TIME_COLUMNS,
 )
-from basketflow.functions.codes import ratio
 
 
 def item_block(base: DataFrame) -> DataFrame:
@@ -62,12 +62,15 @@ def rescale_times(df: DataFrame, divisor: float = 1000.0, columns: list[str] = R
     return df.withColumns({c: F.col(c) / F.lit(float(divisor)) for c in columns})
 
 
+def _filled(e):
+    """A feature as a double with NULL and NaN replaced by 0."""
+    return F.coalesce(F.nanvl(e.cast("double"), F.lit(0.0)), F.lit(0.0))
+
+
 def cast_and_fill(df: DataFrame, features: list[str] = MATRIX_FEATURES) -> DataFrame:
     """Features and label as doubles; NULL and NaN features become 0. Keys and category keep
     their integer type, so large ids stay exact."""
-    filled = [
-        F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in features
-    ]
+    filled = [_filled(F.col(c)).alias(c) for c in features]
     return df.select(
         F.col("user_id").cast("long"),
         F.col("item_id").cast("long"),
@@ -93,8 +96,23 @@ def assemble_matrix(
         .join(users, "user_id", "left")
         .join(items, "item_id", "left")
     )
-    with_cross = joined.select("*", *cross_columns())
-    return cast_and_fill(rescale_times(with_cross, divisor))
+    # One projection derives the cross features (from times still in seconds), rescales
+    # the latest-time columns, and casts and fills every feature.
+    cross = cross_expressions()
+    rescaled = set(RESCALED_TIME_COLUMNS)
+    features = []
+    for c in MATRIX_FEATURES:
+        e = cross.get(c, F.col(c))
+        if c in rescaled:
+            e = e / F.lit(float(divisor))
+        features.append(_filled(e).alias(c))
+    return joined.select(
+        F.col("user_id").cast("long"),
+        F.col("item_id").cast("long"),
+        F.col("item_category").cast("long"),
+        F.col("label").cast("double"),
+        *features,
+    )
 
 
 def feature_matrix(
