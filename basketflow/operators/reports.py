@@ -256,3 +256,22 @@ def item_repurchase_interval(log: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("repeats"), "item_id")
     )
+
+
+def user_retention_daily(log: DataFrame, offsets: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
+    """Per first-visit date (valid dates only): the users first seen that day, and for each
+    offset k how many of them are active again exactly k days later, with that share.
+
+    Users are reduced to distinct (date, user) rows first; a user's first date is a window
+    over that user's own days, so no group is larger than the number of dates.
+    """
+    user_days = log.where(F.col("date").isNotNull()).select("date", "user_id").distinct()
+    first = F.min("date").over(Window.partitionBy("user_id"))
+    days = user_days.withColumn("first_date", first).withColumn("offset", F.datediff("date", "first_date"))
+    counts = days.groupBy("first_date").agg(
+        F.count_if(F.col("offset") == 0).alias("users"),
+        *[F.count_if(F.col("offset") == k).alias(f"day{k}_users") for k in offsets],
+    )
+    return counts.withColumns(
+        {f"day{k}_share": ratio(f"day{k}_users", "users") for k in offsets}
+    ).orderBy("first_date")

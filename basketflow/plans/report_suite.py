@@ -226,3 +226,7 @@ def daily_funnel_report(spark, data_dir):
 
 def item_repurchase_interval_report(spark, data_dir):
     return R.item_repurchase_interval(hourly_log(spark, data_dir))
+
+
+def user_retention_daily_report(spark, data_dir):
+    return R.user_retention_daily(hourly_log(spark, data_dir))

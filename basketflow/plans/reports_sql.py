@@ -168,3 +168,19 @@ SELECT item_id, count(*) AS repeats, count(DISTINCT user_id) AS users, avg(gap)
        CAST(quantile_disc(gap, 0.5) AS INTEGER) AS median_days
 FROM gaps WHERE gap IS NOT NULL GROUP BY item_id ORDER BY repeats DESC, item_id
 """
+
+USER_RETENTION_DAILY_SQL = PARSED_BEHAVIOR_LOG_SQL + """
+, user_days AS (SELECT DISTINCT date, user_id FROM parsed WHERE date IS NOT NULL)
+, firsts AS (SELECT user_id, min(date) AS first_date FROM user_days GROUP BY user_id)
+, offsets AS (
+  SELECT f.first_date, d.date - f.first_date AS k FROM user_days d JOIN firsts f USING (user_id)
+)
+SELECT first_date, count(*) FILTER (WHERE k = 0) AS users,
+       count(*) FILTER (WHERE k = 1) AS day1_users,
+       count(*) FILTER (WHERE k = 3) AS day3_users,
+       count(*) FILTER (WHERE k = 7) AS day7_users,
+       count(*) FILTER (WHERE k = 1) / count(*) FILTER (WHERE k = 0) AS day1_share,
+       count(*) FILTER (WHERE k = 3) / count(*) FILTER (WHERE k = 0) AS day3_share,
+       count(*) FILTER (WHERE k = 7) / count(*) FILTER (WHERE k = 0) AS day7_share
+FROM offsets GROUP BY first_date ORDER BY first_date
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("top_categories_by_buys", RS.top_categories_by_buys_report, RQ.TOP_CATEGORIES_BY_BUYS_SQL),
     ("new_vs_returning_daily_uv", RS.new_vs_returning_daily_uv_report, RQ.NEW_VS_RETURNING_DAILY_UV_SQL),
     ("daily_funnel", RS.daily_funnel_report, RQ.DAILY_FUNNEL_SQL),
+    ("user_retention_daily", RS.user_retention_daily_report, RQ.USER_RETENTION_DAILY_SQL),
     ("parse_event_time", IN.parse_event_time_job, RQ.PARSE_EVENT_TIME_SQL),
     ("prepare_action_log", FJ.prepare_action_log_job, FS.PREPARE_ACTION_LOG_SQL),
     ("build_purchase_labels", FJ.build_purchase_labels_job, FS.BUILD_PURCHASE_LABELS_SQL),
