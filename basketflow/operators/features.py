@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.codes import ratio
 from basketflow.operators.prepare import as_date, history_slice
 from basketflow.schema import (
+    BUY,
+    CART,
     CODES,
     F1,
     F2,
@@ -319,3 +321,25 @@ def item_daily_stats(log: DataFrame, day: str | dt.date, days: int = 28) -> Data
 def target_history(log: DataFrame, day: str | dt.date) -> DataFrame:
     """History for target ``day``: rows dated strictly before it."""
     return log.where(F.col("date") < as_date(day))
+
+
+def user_category_affinity(hist: DataFrame, top: int = 3) -> DataFrame:
+    """Per user, the ``top`` categories of their history ranked by purchases, then cart
+    additions, then smaller category id; categories with neither are left out.
+
+    Counts come from a partial aggregate per (user, category); the rank filter lets Spark
+    keep only ``top`` rows per user in each task before the shuffle, so a user active in
+    every category costs no more than ``top`` rows per task.
+    """
+    b = F.col("behavior_type")
+    counts = (
+        hist.where(F.col("item_category").isNotNull() & b.isin(CART, BUY))
+        .groupBy("user_id", "item_category")
+        .agg(F.count_if(b == BUY).alias("buys"), F.count_if(b == CART).alias("carts"))
+    )
+    w = Window.partitionBy("user_id").orderBy(F.desc("buys"), F.desc("carts"), F.asc("item_category"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= top)
+        .select("user_id", "rank", "item_category", "buys", "carts")
+    )

@@ -233,6 +233,11 @@ def pair_latest_per_behavior_job(spark, data_dir, day=TARGET_DAY):
     return FT.pair_latest_per_behavior(_history_facts(spark, data_dir, day))
 
 
+def user_category_affinity_job(spark, data_dir, day=TARGET_DAY):
+    """Each user's top three history categories by purchases, then cart additions."""
+    return FT.user_category_affinity(history_slice(coded_actions(spark, data_dir, until=day), day))
+
+
 def pair_sibling_recency_gap_job(spark, data_dir, day=TARGET_DAY):
     facts = _history_facts(spark, data_dir, day)
     catalog = dedupe_item_catalog(load_table(spark, data_dir, "item_catalog"))

@@ -266,3 +266,16 @@ SELECT user_id, item_id, label,
            'c2_click_purchase_pc', 'f3_diff_purchase'))}
 FROM selected
 """
+
+USER_CATEGORY_AFFINITY_SQL = CODED_ACTIONS_SQL + """
+, counts AS (
+  SELECT user_id, item_category, count(*) FILTER (WHERE behavior_type = 4) AS buys,
+         count(*) FILTER (WHERE behavior_type = 3) AS carts
+  FROM hist WHERE item_category IS NOT NULL AND behavior_type IN (3, 4)
+  GROUP BY user_id, item_category
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY buys DESC, carts DESC, item_category) AS rank
+  FROM counts
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_category, buys, carts FROM ranked WHERE rank <= 3
+"""

@@ -53,6 +53,7 @@ CASES = [
     ("item_daily_stats", FJ.item_daily_stats_job, FS.ITEM_DAILY_STATS_SQL),
     ("pair_latest_per_behavior", FJ.pair_latest_per_behavior_job, FS.PAIR_LATEST_PER_BEHAVIOR_SQL),
     ("pair_sibling_recency_gap", FJ.pair_sibling_recency_gap_job, FS.PAIR_SIBLING_RECENCY_GAP_SQL),
+    ("user_category_affinity", FJ.user_category_affinity_job, FS.USER_CATEGORY_AFFINITY_SQL),
     ("select_model_features", TR.select_model_features_job, FS.SELECT_MODEL_FEATURES_SQL),
     ("scale_model_features", TR.scale_model_features_job, FS.SCALE_MODEL_FEATURES_SQL),
     ("label_balance", FJ.label_balance_job, FS.LABEL_BALANCE_SQL),

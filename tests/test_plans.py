@@ -60,3 +60,10 @@ def test_top_items_limit_rows_per_task_before_the_shuffle(spark, sf001):
 @pytest.mark.parametrize("report", [R.daily_uv, R.hourly_pv, R.user_daily_behavior, R.new_vs_returning_daily_uv])
 def test_reports_stay_in_the_jvm(spark, sf001, report):
     assert_no_slow_paths(plan(report(hourly_log(spark, sf001))))
+
+
+def test_category_affinity_limits_rows_per_user_before_the_shuffle(spark, sf001):
+    hist = history_slice(coded_actions(spark, sf001, until=DAY), DAY)
+    text = plan(FT.user_category_affinity(hist))
+    assert "WindowGroupLimit" in text
+    assert_no_slow_paths(text)
