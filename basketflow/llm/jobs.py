@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketflow.llm.near_duplicates import near_duplicates
+from basketflow.llm.packing import pack
+from basketflow.llm.tokens import count_tokens, read_vocabulary
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate component, by 3-word shingles at a similarity of 0.85."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicates(docs, shingle_words=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte and token counts of each document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return count_tokens(docs, byte_bpe_vocabulary(tokenizer_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 1,024 ids, one row per piece."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return pack(docs, byte_bpe_vocabulary(tokenizer_dir), with_ids=False).drop("ids")
+
+
+def byte_bpe_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The byte-level BPE vocabulary in ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
+    return read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
