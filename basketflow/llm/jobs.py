@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketflow.llm.contamination import mark_contaminated
 from basketflow.llm.near_duplicates import near_duplicates
 from basketflow.llm.packing import pack
 from basketflow.llm.tokens import count_tokens, read_vocabulary
@@ -32,3 +34,19 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def byte_bpe_vocabulary(tokenizer_dir: str | None = None) -> str:
     """The byte-level BPE vocabulary in ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
     return read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages of ten words, and in whose."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    marked = mark_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "hit_spans",
+    )
