@@ -125,12 +125,11 @@ class _Held:
         cost = np.full(len(ids) + 1, -1, np.int8)
         cost[1:][sentence_ends[ids]] = AFTER_SENTENCE
         cost[ends] = AFTER_DOCUMENT
-        known = np.concatenate([[0], np.flatnonzero(cost >= 0), [len(ids)]])
-        step = max(1, window // 40)
-        gaps = np.diff(known)
-        inside = [np.arange(a + step, a + gap, step) for a, gap in zip(known[:-1][gaps > step], gaps[gaps > step])]
-        if inside:
-            cost[np.concatenate(inside)] = INSIDE_SENTENCE
+        # Inside sentences: where a sequence that began at an end is full, and at regular places.
+        natural = np.flatnonzero(cost >= 0)
+        inside = np.concatenate([natural + window, np.arange(window // 8, len(ids), window // 8)])
+        inside = inside[inside < len(ids)]
+        cost[inside[cost[inside] < 0]] = INSIDE_SENTENCE
         cost[[0, len(ids)]] = AFTER_DOCUMENT
         places = np.flatnonzero(cost >= 0)
         return places, cost[places]
