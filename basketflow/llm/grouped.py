@@ -14,17 +14,13 @@ def in_blocks(members: DataFrame, group: list[str], key: str, blocks: str) -> Da
     """Deals the members of every group to cells in which all pairs of members meet.
 
     A group is cut into ``blocks`` (a column) parts by a hash of ``key``; each cell holds one part
-    or two, so its size is bounded however large the group is. Adds ``cell``, a hash of the
-    group and the parts, and sorts by it: a cell lies in one partition without gaps.
+    or two, so its size is bounded however large the group is. Adds ``part`` and ``cell``, a hash
+    of the group and the cell's parts, and sorts by it: a cell lies in one partition without gaps.
     """
-    part = F.pmod(F.xxhash64(F.lit(7), key), F.col(blocks))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(blocks) - 1, F.lit(0)).cast("long")))
-    dealt = members.withColumn("_part", part).withColumn("_other", other).where(
-        # With several parts, a cell of two parts also compares each part with itself.
-        (F.col(blocks) == 1) | (F.col("_part") != F.col("_other"))
-    )
-    cell = F.xxhash64(*group, F.least("_part", "_other"), F.greatest("_part", "_other"))
-    return dealt.withColumn("cell", cell).drop("_part", "_other").repartition("cell").sortWithinPartitions("cell")
+    dealt = members.withColumn("part", F.pmod(F.xxhash64(F.lit(7), key), F.col(blocks))).withColumn("_other", other)
+    cell = F.xxhash64(*group, F.least("part", "_other"), F.greatest("part", "_other"))
+    return dealt.withColumn("cell", cell).drop("_other").repartition("cell").sortWithinPartitions("cell")
 
 
 def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.contamination import mark_contaminated
 from basketflow.llm.near_duplicates import near_duplicates
+from basketflow.llm.near_vectors import near_vectors
 from basketflow.llm.packing import pack
 from basketflow.llm.tokens import count_tokens, read_vocabulary
 
@@ -50,3 +51,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "hit_spans",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component at a cosine of 0.95."""
+    return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
