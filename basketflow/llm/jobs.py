@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.contamination import mark_contaminated
+from basketflow.llm.html_text import extract_text
+from basketflow.llm.language import identify_language, language_profiles
 from basketflow.llm.near_duplicates import near_duplicates
 from basketflow.llm.near_vectors import near_vectors
 from basketflow.llm.packing import pack
@@ -56,3 +58,21 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and component at a cosine of 0.95."""
     return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from profiles learned on two thirds of the documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", held_out(3, 1))
+    found = identify_language(docs.drop("lang"), language_profiles(docs.where("not held_out")))
+    return found.drop("text")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of the learning; one without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
