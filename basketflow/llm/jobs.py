@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from basketflow.llm.contamination import mark_contaminated
 from basketflow.llm.html_text import extract_text
 from basketflow.llm.language import identify_language, language_profiles
+from basketflow.llm.licenses import known_licenses, scan_licenses
 from basketflow.llm.near_duplicates import near_duplicates
 from basketflow.llm.near_vectors import near_vectors
 from basketflow.llm.packing import pack
+from basketflow.llm.quality import fit_quality, score_quality
 from basketflow.llm.tokens import count_tokens, read_vocabulary
+from basketflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +80,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept out of the learning; one without an id is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of three quarters of the documents."""
+    return _scored(spark, data_dir, held_out(4, 2), fit_toxicity, score_toxicity)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of four fifths of the documents."""
+    return _scored(spark, data_dir, held_out(5, 0), fit_quality, score_quality)
+
+
+def _scored(spark: SparkSession, data_dir: str, unseen: Column, fit: Callable, score: Callable) -> DataFrame:
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit(docs.where(~unseen), labels.where(~unseen))
+    return score(docs.select("doc_id", "text", unseen.alias("held_out")), model).drop("text")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, and those whose notices it holds."""
+    return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), known_licenses(spark))

@@ -46,8 +46,8 @@ def near_duplicates(
     pair right at the threshold.
 
     Returns doc_id, n_shingles long, component_id (smallest doc_id reachable by links, itself
-    included), kept boolean (doc_id = component_id), and same_words long (equal for documents
-    with equal shingle sets). A text of fewer words has one shingle, the whole sequence. NULL
+    included), kept boolean (doc_id = component_id), component long (a key of the component, NULL
+    without shingles) and text_key long (xxhash64 of the text). A text of fewer words has one shingle, the whole sequence. NULL
     texts and texts without words have no shingles and link with nothing. Repeated doc_ids are
     separate documents; NULL ids count only where a group has no other. Other columns are left
     aside.
@@ -77,21 +77,17 @@ def near_duplicates(
     roots = connected_components(spark, linked, f"{folder}/components")
     members = stored(classes.select("node", "doc_id", *same).join(roots, "node"), f"{folder}/members")
     least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    # Classes without links have their own smallest doc_id.
+    # Classes without links are components of their own.
     labels = classes.select("node", *same, "doc_id").join(
-        members.join(least, "root").select("node", "component_id"), "node", "left"
-    ).select(*same, F.coalesce("component_id", "doc_id").alias("component_id"))
+        members.join(least, "root").select("node", "root", "component_id"), "node", "left"
+    ).select(*same, F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("root", "node").alias("component"))
+    wordless = F.col("n_shingles") == 0
     return (
-        described.select("doc_id", *same)
+        described.select("doc_id", "text_key", *same)
         .join(labels, same, "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.coalesce("set_a", F.lit(0)).alias("same_words"),
-        )
+        .withColumn("component_id", F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", "kept", "same_words")
+        .select("doc_id", "n_shingles", "component_id", "kept", "component", "text_key")
     )
 
 

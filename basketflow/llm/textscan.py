@@ -57,14 +57,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    texts: pa.Array, inside: np.ndarray, prefixes: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words (A-Z lower-cased), and each row's offset in them.
 
+    With ``prefixes``, a word has a row of hashes: its own, and those of its first so many bytes.
+
     A word is a longest run of bytes for which ``inside`` holds. Very long rows are worked off
     in pieces that end between two words, so memory stays bounded.
     """
     data, rows = utf8(texts)
-    hashes, begins = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    hashes, begins = [np.empty((0, 1 + len(prefixes)), np.uint64)], [np.empty(0, np.int64)]
     at = 0
     while at < len(data):
         end = _between_words(data, rows, inside, at + 2 * SLICE_BYTES)
@@ -80,10 +84,12 @@ def hash_words(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndar
         first, last = np.flatnonzero(first), np.flatnonzero(last)
         terms = _VALUE[part] * power[: len(part)]
         sums = np.cumsum(terms)
-        hashes.append(mix((sums[last] - sums[first] + terms[first]) * inverse[first]))
+        ends = [last, *(np.minimum(last, first + n - 1) for n in prefixes)]
+        hashes.append(np.stack([mix((sums[end] - sums[first] + terms[first]) * inverse[first]) for end in ends], 1))
         begins.append(first + at)
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), rows)
+    found = np.concatenate(hashes)
+    return found if prefixes else found[:, 0], np.searchsorted(np.concatenate(begins), rows)
 
 
 def hash_ngrams(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
