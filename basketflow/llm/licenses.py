@@ -55,7 +55,7 @@ def canonical(text: Column) -> Column:
     Lower case; lines that begin with a copyright statement emptied; everything but letters and
     digits turned into single spaces; equivalent spellings replaced.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©)[^\n]*+$", "")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*+$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " ")
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelling, common in EQUIVALENT.items():
