@@ -55,9 +55,9 @@ def hour_text_parts(time_col: Column | str, strip: str = "whitespace") -> tuple[
     real calendar date. Invalid or NULL text gives NULL in all three.
     """
     c = F.col(time_col) if isinstance(time_col, str) else time_col
-    pattern = r"^\s+|\s+$" if strip == "whitespace" else r"^ +| +$"
+    pattern = r"^\s+|\s+\z" if strip == "whitespace" else r"^ +| +\z"
     t = F.regexp_replace(c, pattern, "")
-    shaped = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$")
+    shaped = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}\z")
     hour_val = F.substring(t, 12, 2).cast("int")
     valid_hour = shaped & (hour_val <= F.lit(23))
     date = F.when(valid_hour, F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))

@@ -10,34 +10,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.codes import ratio
+from basketflow.workspace import storage_root
+
+#: Ranges that the distinct scores are cut into for running sums.
+SCORE_RANGES = 200
 
 
 def _f1(p, r):
     return F.when((p == 0) & (r == 0), F.lit(0.0)).otherwise(F.lit(2.0) * p * r / (p + r))
 
 
-def threshold_metrics(scored: DataFrame, score_col: str = "prediction", label_col: str = "label",
-                      decimals: int | None = None) -> DataFrame:
+def threshold_metrics(scored: DataFrame, score_col: str = "prediction", label_col: str = "label") -> DataFrame:
     """Precision, recall and F1 when every row scoring at least ``t`` is predicted positive,
     for each distinct score ``t``.
 
-    Rows are first counted per distinct score (a map-side aggregate); the running sums then
-    run over those few rows only. Pass ``decimals`` to round continuous scores (such as
-    probabilities) so the number of thresholds stays bounded.
+    Rows are first counted per distinct score (a map-side aggregate). The scores are cut into
+    SCORE_RANGES ranges of about equal size; running sums run inside each range and start from
+    the totals of the ranges above it, so no task sees all scores. A NULL score comes last.
     """
-    s = F.col(score_col).cast("double")
-    if decimals is not None:
-        s = F.round(s, decimals)
-    per_score = scored.groupBy(s.alias("threshold")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("pos")
+    storage_root(scored.sparkSession)  # sets the folder for the checkpoint
+    per_score = (
+        scored.groupBy(F.col(score_col).cast("double").alias("threshold"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("pos"))
+        .checkpoint()
+    )
+    shares = [k / SCORE_RANGES for k in range(1, SCORE_RANGES)]
+    cuts = sorted(set(per_score.approxQuantile("threshold", shares, 0.25 / SCORE_RANGES)))
+    above = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col("threshold")))
+    ranged = per_score.withColumn(
+        "range", F.when(F.col("threshold").isNull(), len(cuts) + 1).otherwise(above if cuts else 0)
     )
-    running = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = per_score.select(
+    totals = {r["range"]: r for r in ranged.groupBy("range").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos")).collect()}
+    starts, n, pos = [], 0, 0
+    for k in sorted(totals):
+        starts.append((k, n, pos))
+        n, pos = n + totals[k]["n"], pos + totals[k]["pos"]
+    before = scored.sparkSession.createDataFrame(starts, "range int, n_before long, pos_before long")
+    running = Window.partitionBy("range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(F.broadcast(before), "range").select(
         "threshold",
-        F.sum("n").over(running).alias("predicted"),
-        F.sum("pos").over(running).alias("tp"),
-        F.sum("pos").over(everything).alias("positives"),
+        (F.sum("n").over(running) + F.col("n_before")).alias("predicted"),
+        (F.sum("pos").over(running) + F.col("pos_before")).alias("tp"),
+        F.lit(pos).alias("positives"),
     )
     p = ratio("tp", "predicted")
     r = ratio("tp", "positives")
@@ -89,9 +103,20 @@ def profile_columns(df: DataFrame, columns: list[str], accuracy: int = 10000) ->
 def feature_correlation(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair of ``columns`` (NULL for a constant column).
 
-    MLlib computes the correlation matrix with one distributed pass over the assembled
-    vectors; only the ``len(columns)``-squared matrix reaches the driver.
+    Columns are first centred and scaled by their range, so that neither large values nor tiny
+    variances lose precision. MLlib then computes the correlation matrix with one distributed
+    pass over the assembled vectors; only the ``len(columns)``-squared matrix reaches the driver.
     """
+    df = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    ends = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).first()
+    low, high = ({c: ends[f"{end}_{c}"] for c in columns} for end in ("min", "max"))
+    constant = {c for c in columns if low[c] == high[c] or low[c] is None}
+    df = df.select(
+        *[
+            ((F.col(c) - F.lit(low[c])) / F.lit(high[c] - low[c]) if c not in constant else F.lit(0.0)).alias(c)
+            for c in columns
+        ]
+    )
     vec = VectorAssembler(inputCols=list(columns), outputCol="_v", handleInvalid="keep").transform(
         df.select(*[F.col(c).cast("double") for c in columns])
     )
@@ -100,7 +125,8 @@ def feature_correlation(spark: SparkSession, df: DataFrame, columns: list[str])
     for a in range(len(columns)):
         for b in range(a + 1, len(columns)):
             v = float(m[a, b])
-            rows.append((columns[a], columns[b], None if np.isnan(v) else max(-1.0, min(1.0, v))))
+            unknown = np.isnan(v) or constant & {columns[a], columns[b]}
+            rows.append((columns[a], columns[b], None if unknown else max(-1.0, min(1.0, v))))
     return spark.createDataFrame(rows, "column_a string, column_b string, pearson double")
 
 

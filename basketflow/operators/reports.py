@@ -16,6 +16,9 @@ from basketflow.functions.codes import ratio
 from basketflow.operators.prepare import day_slice
 from basketflow.schema import BUY, CART, CLICK, FAVOURITE
 
+#: What the log holds for an unknown event time.
+PLACEHOLDER_DATE = "1970-01-01"
+
 
 def daily_pv(log: DataFrame) -> DataFrame:
     return log.groupBy("date").agg(F.count(F.lit(1)).alias("pv")).orderBy("date")
@@ -168,7 +171,7 @@ def top_items_by_buys_daily(log: DataFrame, top: int = 10) -> DataFrame:
     (a partial window group limit), so a day with many bought items stays cheap.
     """
     buys = (
-        log.where((F.col("behavior_type") == BUY) & F.col("date").isNotNull())
+        log.where((F.col("behavior_type") == BUY) & (F.col("date") != PLACEHOLDER_DATE))
         .groupBy("date", "item_id")
         .agg(F.count(F.lit(1)).alias("buys"))
     )
@@ -197,7 +200,7 @@ def top_categories_by_buys(log: DataFrame, top: int = 20) -> DataFrame:
 
 def new_vs_returning_daily_uv(log: DataFrame) -> DataFrame:
     """Daily distinct users split by whether the date is the user's first valid date."""
-    user_days = log.where(F.col("date").isNotNull()).select("date", "user_id").distinct()
+    user_days = log.where(F.col("date") != PLACEHOLDER_DATE).select("date", "user_id").distinct()
     first = F.min("date").over(Window.partitionBy("user_id"))
     return (
         user_days.withColumn("is_new", (F.col("date") == first).cast("int"))
@@ -240,7 +243,7 @@ def item_repurchase_interval(log: DataFrame) -> DataFrame:
     window over each (user, item), whose rows are that pair's purchase dates only.
     """
     dates = (
-        log.where((F.col("behavior_type") == BUY) & F.col("date").isNotNull())
+        log.where((F.col("behavior_type") == BUY) & (F.col("date") != PLACEHOLDER_DATE))
         .select("user_id", "item_id", "date")
         .distinct()
     )
@@ -259,19 +262,26 @@ def item_repurchase_interval(log: DataFrame) -> DataFrame:
 
 
 def user_retention_daily(log: DataFrame, offsets: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
-    """Per first-visit date (valid dates only): the users first seen that day, and for each
-    offset k how many of them are active again exactly k days later, with that share.
+    """Per first-visit date (valid dates only, without the placeholder 1970-01-01): the users first seen that day, and for each
+    offset k how many of them are active again exactly k days later, with that share. Both are
+    NULL where that day lies after the log's last date.
 
     Users are reduced to distinct (date, user) rows first; a user's first date is a window
     over that user's own days, so no group is larger than the number of dates.
     """
-    user_days = log.where(F.col("date").isNotNull()).select("date", "user_id").distinct()
+    user_days = log.where(F.col("date") != PLACEHOLDER_DATE).select("date", "user_id").distinct()
     first = F.min("date").over(Window.partitionBy("user_id"))
     days = user_days.withColumn("first_date", first).withColumn("offset", F.datediff("date", "first_date"))
     counts = days.groupBy("first_date").agg(
         F.count_if(F.col("offset") == 0).alias("users"),
         *[F.count_if(F.col("offset") == k).alias(f"day{k}_users") for k in offsets],
     )
-    return counts.withColumns(
+    last = log.agg(F.max("date").alias("last_date"))
+    # One row of dates; it goes to every task.
+    known = counts.join(F.broadcast(last), F.col("first_date") <= F.col("last_date"))
+    known = known.withColumns(
+        {f"day{k}_users": F.when(F.date_add("first_date", k) <= F.col("last_date"), F.col(f"day{k}_users")) for k in offsets}
+    )
+    return known.drop("last_date").withColumns(
         {f"day{k}_share": ratio(f"day{k}_users", "users") for k in offsets}
     ).orderBy("first_date")

@@ -10,6 +10,7 @@ than once.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from basketflow.operators.matrix import feature_matrix, label_balance
 from basketflow.operators.prepare import dedupe_item_catalog, history_slice, purchase_labels
 from basketflow.plans.inputs import coded_actions, next_day
 from basketflow.schema import (
+    CODED_ACTIONS_SCHEMA,
     F1,
     F2,
     F3,
@@ -102,8 +104,9 @@ def build_feature_store(
     only: list[str] | None = None,
 ) -> FeatureStore:
     """Stores the feature tables (all, or ``only`` these and what they need) under ``root``;
-    tables already stored complete are kept."""
-    store = FeatureStore(spark, root)
+    tables already stored complete for the same day and input files are kept."""
+    files = "\n".join(sorted({*log.inputFiles(), *catalog.inputFiles()}))
+    store = FeatureStore(spark, root, source=f"{day} {hashlib.sha256(files.encode()).hexdigest()}")
     needed = None if only is None else set(only) | _with_dependencies(only)
     blocks = {"users", "item_cats", "pairs", "categories", "f12"}
     shared = needed is None or len(blocks & needed) > 1
@@ -248,7 +251,7 @@ def prepare_action_log_job(spark, data_dir, tz: str = "UTC"):
     """Stores the coded action log partitioned by date (NULL dates in their own folder)."""
     path = run_folder(spark, "coded_actions")
     write_partitioned(coded_actions(spark, data_dir, tz), path, "date")
-    return read_columnar(spark, path).select(
+    return read_columnar(spark, path, schema=CODED_ACTIONS_SCHEMA).select(
         "user_id", "item_id", "item_category", "behavior_type", "epoch_s", "date", "hour"
     )
 

@@ -137,7 +137,8 @@ WHERE rank <= 20 ORDER BY rank
 """
 
 NEW_VS_RETURNING_DAILY_UV_SQL = PARSED_BEHAVIOR_LOG_SQL + """
-, user_days AS (SELECT DISTINCT date, user_id FROM parsed WHERE date IS NOT NULL)
+, user_days AS (SELECT DISTINCT date, user_id FROM parsed WHERE date <> DATE '1970-01-01')
+, last_day AS (SELECT max(date) AS last_date FROM parsed)
 , firsts AS (SELECT user_id, min(date) AS first_date FROM user_days GROUP BY user_id)
 SELECT d.date, count(*) AS uv,
        CAST(sum(CASE WHEN d.date = f.first_date THEN 1 ELSE 0 END) AS BIGINT) AS new_users,
@@ -160,7 +161,7 @@ FROM per_user GROUP BY date ORDER BY date
 
 # The median is the lower median, as the job's quantile summary returns it for small groups.
 ITEM_REPURCHASE_INTERVAL_SQL = PARSED_BEHAVIOR_LOG_SQL + """
-, dates AS (SELECT DISTINCT user_id, item_id, date FROM parsed WHERE behavior_type = 4 AND date IS NOT NULL)
+, dates AS (SELECT DISTINCT user_id, item_id, date FROM parsed WHERE behavior_type = 4 AND date <> DATE '1970-01-01')
 , gaps AS (
   SELECT user_id, item_id, date - lag(date) OVER (PARTITION BY user_id, item_id ORDER BY date) AS gap FROM dates
 )
@@ -170,17 +171,19 @@ FROM gaps WHERE gap IS NOT NULL GROUP BY item_id ORDER BY repeats DESC, item_id
 """
 
 USER_RETENTION_DAILY_SQL = PARSED_BEHAVIOR_LOG_SQL + """
-, user_days AS (SELECT DISTINCT date, user_id FROM parsed WHERE date IS NOT NULL)
+, user_days AS (SELECT DISTINCT date, user_id FROM parsed WHERE date <> DATE '1970-01-01')
+, last_day AS (SELECT max(date) AS last_date FROM parsed)
 , firsts AS (SELECT user_id, min(date) AS first_date FROM user_days GROUP BY user_id)
 , offsets AS (
   SELECT f.first_date, d.date - f.first_date AS k FROM user_days d JOIN firsts f USING (user_id)
 )
-SELECT first_date, count(*) FILTER (WHERE k = 0) AS users,
-       count(*) FILTER (WHERE k = 1) AS day1_users,
-       count(*) FILTER (WHERE k = 3) AS day3_users,
-       count(*) FILTER (WHERE k = 7) AS day7_users,
-       count(*) FILTER (WHERE k = 1) / count(*) FILTER (WHERE k = 0) AS day1_share,
-       count(*) FILTER (WHERE k = 3) / count(*) FILTER (WHERE k = 0) AS day3_share,
-       count(*) FILTER (WHERE k = 7) / count(*) FILTER (WHERE k = 0) AS day7_share
-FROM offsets GROUP BY first_date ORDER BY first_date
+, counts AS (
+  SELECT first_date, count(*) FILTER (WHERE k = 0) AS users,
+         CASE WHEN first_date + 1 <= any_value(last_date) THEN count(*) FILTER (WHERE k = 1) END AS day1_users,
+         CASE WHEN first_date + 3 <= any_value(last_date) THEN count(*) FILTER (WHERE k = 3) END AS day3_users,
+         CASE WHEN first_date + 7 <= any_value(last_date) THEN count(*) FILTER (WHERE k = 7) END AS day7_users
+  FROM offsets CROSS JOIN last_day GROUP BY first_date
+)
+SELECT *, day1_users / users AS day1_share, day3_users / users AS day3_share, day7_users / users AS day7_share
+FROM counts ORDER BY first_date
 """

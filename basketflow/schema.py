@@ -95,3 +95,8 @@ MODEL_FEATURES = [
 ]
 
 assert len(MATRIX_FEATURES) == 73
+
+#: Columns of the coded action log, as stored.
+CODED_ACTIONS_SCHEMA = (
+    "user_id bigint, item_id bigint, item_category bigint, behavior_type int, epoch_s bigint, date date, hour int"
+)

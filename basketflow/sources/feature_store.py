@@ -1,8 +1,8 @@
 """A folder of named feature tables that can be rebuilt table by table.
 
 Each table is written to ``<root>/<name>`` and then marked complete; the marker tells a
-finished table from one a stopped job left half-written. A rerun skips finished tables and
-rebuilds the rest.
+finished table from one a stopped job left half-written, and notes what it was built from. A
+rerun skips finished tables of the same source and rebuilds the rest.
 """
 
 from __future__ import annotations
@@ -16,20 +16,22 @@ from basketflow.sources.writers import is_complete, mark_complete, read_columnar
 
 
 class FeatureStore:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", source: str = ""):
+        """``source`` names what the tables are built from, such as a day and the input files."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.source = source
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def is_complete(self, name: str) -> bool:
-        return is_complete(self.spark, self.path(name))
+        return is_complete(self.spark, self.path(name), self.source)
 
     def save(self, name: str, df: DataFrame) -> None:
         write_columnar(df, self.path(name), fmt=self.fmt, mode="overwrite")
-        mark_complete(self.spark, self.path(name))
+        mark_complete(self.spark, self.path(name), self.source)
 
     def load(self, name: str) -> DataFrame:
         return read_columnar(self.spark, self.path(name), self.fmt)

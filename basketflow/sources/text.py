@@ -15,10 +15,12 @@ def read_behavior_log(spark: SparkSession, path: str, mode: str = "FAILFAST") ->
 
     ``mode`` is the CSV reader's parse mode: FAILFAST raises on a malformed line, PERMISSIVE
     turns bad fields into NULL, DROPMALFORMED skips the line. An empty geohash becomes NULL.
+    Quotes are ordinary characters.
     """
     return (
         spark.read.schema(BEHAVIOR_LOG_SCHEMA)
         .option("sep", "\t")
+        .option("quote", "")
         .option("mode", mode)
         .option("emptyValue", None)
         .csv(path)
@@ -27,7 +29,7 @@ def read_behavior_log(spark: SparkSession, path: str, mode: str = "FAILFAST") ->
 
 def read_item_catalog(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Reads the three-field tab-separated item catalog (item_id, item_geohash, item_category)."""
-    reader = spark.read.option("sep", "\t")
+    reader = spark.read.option("sep", "\t").option("quote", "")
     if infer_schema:
         return reader.option("inferSchema", True).csv(path).toDF("item_id", "item_geohash", "item_category")
     return reader.schema(ITEM_CATALOG_SCHEMA).csv(path)
@@ -37,11 +39,10 @@ def read_typed_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", mode: str = "FAILFAST"
 ) -> DataFrame:
     """Reads delimited text against a declared schema, converting numeric fields."""
-    return spark.read.schema(schema).option("sep", sep).option("mode", mode).csv(path)
+    return spark.read.schema(schema).option("sep", sep).option("quote", "").option("mode", mode).csv(path)
 
 
-_UNSIGNED = r"^[0-9]+$"
-
+_UNSIGNED = r"^[0-9]+\z"
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -55,7 +56,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line (the text without the carriage return).
     """
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
-    df = lines.select(text.alias("line")).where(~F.col("line").rlike(r"^\s*$"))
+    df = lines.select(text.alias("line")).where(~F.col("line").rlike(r"^\s*\z"))
     parts = F.split(F.col("line"), "\t", -1)
     df = df.withColumn("_f", parts)
 

@@ -38,21 +38,35 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Leaves an empty marker in folder ``path`` once a table there is fully written.
-    Readers skip files whose names start with an underscore."""
+def mark_complete(spark: SparkSession, path: str, source: str = "") -> None:
+    """Leaves a marker in folder ``path`` once a table there is fully written; it notes the
+    ``source`` the table was built from. Readers skip files whose names start with an underscore."""
     p, fs = _fs_path(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}")
-    fs.create(p, True).close()
+    marker = fs.create(p, True)
+    marker.writeUTF(source)
+    marker.close()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str, source: str = "") -> bool:
+    """Whether ``path`` holds a fully written table that was built from ``source``."""
     p, fs = _fs_path(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}")
-    return bool(fs.exists(p))
-
-
-def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scans an ORC or Parquet table, discovering its partition folders."""
-    return spark.read.format(fmt).load(path)
+    if not fs.exists(p):
+        return False
+    marker = fs.open(p)
+    try:
+        return marker.readUTF() == source
+    finally:
+        marker.close()
+
+
+def read_columnar(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None
+) -> DataFrame:
+    """Scans an ORC or Parquet table, discovering its partition folders.
+
+    Without a ``schema``, the types of partition columns are guessed from the folder names."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(path)
 
 
 def convert_table(spark: SparkSession, src: DataFrame, dst: str, fmt: str = "orc") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketflow.operators.prepare import prepare_action_log
 from basketflow.plans.ingest import TYPED_LOG_COLUMNS, landing_rows
-from basketflow.schema import ACTION_LOG_SCHEMA, BUY, CART, CLICK, FAVOURITE
+from basketflow.schema import ACTION_LOG_SCHEMA, BUY, CART, CLICK, CODED_ACTIONS_SCHEMA, FAVOURITE
 from basketflow.sources.tables import table_path
 from basketflow.sources.writers import read_columnar
 from basketflow.streaming.sources import IncrementLog, KeyedDeltaTable, file_stream
@@ -58,7 +58,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, dest: str, checkpoint:
 def stream_ingest_action_log(spark, data_dir):
     root = run_folder(spark, "stream_actions")
     run_to_end(ingest_actions_stream(spark, table_path(data_dir, "user_actions"), f"{root}/log", f"{root}/checkpoint"))
-    return read_columnar(spark, f"{root}/log").select(*CODED_COLUMNS)
+    return read_columnar(spark, f"{root}/log", schema=CODED_ACTIONS_SCHEMA).select(*CODED_COLUMNS)
 
 
 def stream_ingest_log_lines(spark, data_dir):
@@ -75,49 +75,34 @@ def _coded_stream(spark, source, max_files_per_trigger=None) -> DataFrame:
     return prepare_action_log(rows)
 
 
-def daily_pv_uv_streams(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, late_after: str | None = None) -> list[StreamingQuery]:
-    """Two streams over timestamped rows: page views and first visits per date.
+def daily_pv_uv_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Page views and visitors per date, over timestamped rows.
 
-    Page views need no state: each micro-batch's per-date counts are written as an
-    increment. Visitors are de-duplicated per (date, user) in the state store and each
-    batch's first visits are counted the same way. By default a user-day is remembered
-    forever, so rows arriving arbitrarily late still count; ``late_after`` (for example
-    '3 days') sets an event-time watermark on the day instead, which lets the state of days
-    older than that be dropped, at the price of ignoring visits that arrive later still (and
-    visits on 1970-01-01, where the watermark starts).
+    The stream keeps no state: each micro-batch stores its page views per date as an increment,
+    and its distinct (date, user) rows. A read sums the first and counts the distinct users of
+    the second, so rows that arrive arbitrarily late still count.
     """
     coded = _coded_stream(spark, source, max_files_per_trigger).where(F.col("epoch_s").isNotNull())
-    coded = coded.withColumn("day_start", F.to_timestamp(F.col("date")))
-    pv_log, uv_log = IncrementLog(spark, f"{root}/pv"), IncrementLog(spark, f"{root}/uv")
+    views, visits = IncrementLog(spark, f"{root}/pv"), IncrementLog(spark, f"{root}/visits")
 
-    def pv_batch(df, batch_id):
-        pv_log.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("pv")), batch_id)
-
-    def uv_batch(df, batch_id):
-        uv_log.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("uv")), batch_id)
+    def batch(df, batch_id):
+        views.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("pv")), batch_id)
+        visits.write(df.select("date", "user_id").distinct(), batch_id)
 
-    visits = coded.select("day_start", "date", "user_id")
-    if late_after:
-        visits = visits.withWatermark("day_start", late_after)
-    first_visits = visits.dropDuplicates(["day_start", "user_id"])
-    return [
-        _start(coded.writeStream.foreachBatch(pv_batch), f"{root}/checkpoint_pv", available_now),
-        _start(first_visits.writeStream.outputMode("append").foreachBatch(uv_batch), f"{root}/checkpoint_uv", available_now),
-    ]
+    return _start(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
 
 
 def read_daily_pv_uv(spark: SparkSession, root: str) -> DataFrame:
     pv = IncrementLog(spark, f"{root}/pv").read(["date"], ["pv"], "date date, pv bigint")
-    uv = IncrementLog(spark, f"{root}/uv").read(["date"], ["uv"], "date date, uv bigint")
-    return pv.join(uv, "date", "full").select("date", F.coalesce("pv", F.lit(0)).cast("long").alias("pv"),
-                                               F.coalesce("uv", F.lit(0)).cast("long").alias("uv")).orderBy("date")
+    visits = IncrementLog(spark, f"{root}/visits").rows("date date, user_id bigint")
+    uv = visits.select("date", "user_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("uv"))
+    return pv.join(uv, "date").select("date", "pv", "uv").orderBy("date")
 
 
 def stream_daily_pv_uv(spark, data_dir):
     root = run_folder(spark, "stream_daily_pv_uv")
-    for q in daily_pv_uv_streams(spark, table_path(data_dir, "user_actions"), root):
-        run_to_end(q)
+    run_to_end(daily_pv_uv_stream(spark, table_path(data_dir, "user_actions"), root))
     return read_daily_pv_uv(spark, root)
 
 

@@ -49,10 +49,13 @@ class IncrementLog:
         mark_complete(self.spark, path)
 
     def read(self, keys: list[str], counts: list[str], schema: str) -> DataFrame:
+        return self.rows(schema).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+
+    def rows(self, schema: str) -> DataFrame:
+        """The stored rows of all batches, without summing them."""
         if not _exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema)
-        deltas = read_columnar(self.spark, self.root)
-        return deltas.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+        return read_columnar(self.spark, self.root)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

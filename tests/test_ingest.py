@@ -73,8 +73,8 @@ def test_feature_store_resumes(spark, sf001):
     store = FJ.build_feature_store(spark, log, catalog, FJ.TARGET_DAY, root, only=["f1", "f2"])
     assert store.is_complete("f1") and not store.is_complete("f13")
     os.remove(os.path.join(root, "f2", "_COMPLETE"))   # as if a stop interrupted f2
-    built = dict(FeatureStore(spark, root).build(FJ.feature_tables(store, log, catalog, FJ.TARGET_DAY)))
+    built = dict(FeatureStore(spark, root, source=store.source).build(FJ.feature_tables(store, log, catalog, FJ.TARGET_DAY)))
     assert built["f1"] is False and built["f2"] is True and built["f18"] is True
-    again = dict(FeatureStore(spark, root).build(FJ.feature_tables(store, log, catalog, FJ.TARGET_DAY)))
+    again = dict(FeatureStore(spark, root, source=store.source).build(FJ.feature_tables(store, log, catalog, FJ.TARGET_DAY)))
     assert not any(again.values())
     assert store.load("f2").count() == store.load("f1").count()

@@ -62,7 +62,7 @@ def test_ingest_lines_survives_restarts(spark, sf001):
 
 def test_daily_pv_uv_survives_restarts(spark, actions):
     root = tempfile.mkdtemp(prefix="stream-")
-    _feed_and_restart(spark, actions, lambda src: ST.daily_pv_uv_streams(spark, src, root))
+    _feed_and_restart(spark, actions, lambda src: [ST.daily_pv_uv_stream(spark, src, root)])
     coded = prepare_action_log(actions).where("epoch_s IS NOT NULL")
     expected = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
     _same(ST.read_daily_pv_uv(spark, root), expected.select("date", "pv", "uv"))
@@ -122,14 +122,12 @@ def test_pair_table_compaction_keeps_totals(spark, actions):
     _same(table.read(), full.read())
 
 
-def test_daily_visitors_with_a_watermark_match_when_nothing_is_late(spark, actions):
-    root = tempfile.mkdtemp(prefix="stream-")
-    # The watermark starts at the epoch, so rows stamped 0 count only without one.
-    ordered = actions.where("timestamp > 0")
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    ordered.write.mode("append").parquet(src)
-    for q in ST.daily_pv_uv_streams(spark, src, root, late_after="400 days"):
-        ST.run_to_end(q)
-    coded = prepare_action_log(ordered)
+def test_late_visits_count(spark, actions):
+    """Rows of one day that arrive in two batches, the second long after younger rows."""
+    root, src = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-src-")
+    for part in (actions.where("user_id % 3 > 0"), actions.where("user_id % 3 = 0 or item_id % 2 = 0")):
+        part.write.mode("append").parquet(src)
+        ST.run_to_end(ST.daily_pv_uv_stream(spark, src, root))
+    coded = prepare_action_log(spark.read.parquet(src)).where("epoch_s is not null")
     expected = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
     _same(ST.read_daily_pv_uv(spark, root), expected.select("date", "pv", "uv"))
