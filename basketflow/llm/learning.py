@@ -23,7 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = F.xxhash64(F.lit(3), "doc_id"), "doc_id"
     chosen = [known.where(F.col("label") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
     columns = ["label", F.coalesce("text", F.lit("")).alias("text"), *[c for c in docs.columns if c == "lang"]]
-    sample = chosen[0].unionByName(chosen[1]).join(docs.dropDuplicates(["doc_id"]), "doc_id")
+    # At most 2 * per_class rows go to every task, so the texts stay where they are.
+    sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
     return sample.orderBy(*order).select(*columns).toArrow()
 
 
