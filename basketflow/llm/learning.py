@@ -1,31 +1,53 @@
-"""Bounded labelled samples, and scores whose cut-off is fixed."""
+"""Bounded labelled samples, models fitted on them, and scores whose cut-off is fixed."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 #: A document counts as positive from this score on.
 CUT_OFF = 0.3
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Whole texts with their label: up to ``per_class`` documents each of label 0 and 1, chosen by hash.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and the label. NULL labels and ids don't
-    count; a document labelled more than once takes its largest label. Columns: label, text, and
-    lang where ``docs`` has it.
+    count; a document labelled more than once takes its largest label. Columns: label, text, lang
+    (NULL where ``docs`` has none) and order.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     known = known.where("doc_id is not null").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     order = F.xxhash64(F.lit(3), "doc_id"), "doc_id"
     chosen = [known.where(F.col("label") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
-    columns = ["label", F.coalesce("text", F.lit("")).alias("text"), *[c for c in docs.columns if c == "lang"]]
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     # At most 2 * per_class rows go to every task, so the texts stay where they are.
     sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
-    return sample.orderBy(*order).select(*columns).toArrow()
+    text = F.coalesce("text", F.lit(""))
+    return sample.select("label", text.alias("text"), lang.alias("lang"), order[0].alias("order"))
+
+
+def fitted(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """``fit`` of a bounded sample, sorted by its column ``order``, worked out in one task.
+
+    The driver only gets the model, and a lost executor's task is run again elsewhere.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            model = pickle.dumps(fit(pa.Table.from_batches(rows)))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    found = sample.repartition(1).sortWithinPartitions("order", "text").mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else fit(sample.limit(0).toArrow())
 
 
 def cut_between(logits: np.ndarray, labels: np.ndarray) -> float:

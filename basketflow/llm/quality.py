@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textscan
-from basketflow.llm.learning import CUT_OFF, cut_between, labelled_sample, score_from
+from basketflow.llm.learning import CUT_OFF, cut_between, fitted, labelled_sample, score_from
 
 #: Labelled documents of each class, and unlabelled ones, that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 3000
@@ -43,12 +44,19 @@ def fit_quality(
     chosen by hash and bounded by the parameters. Without trusted positives, every text scores 0.
     """
     counts = dict(labels.where("quality in (0, 1)").groupBy("quality").count().collect())
-    sample = labelled_sample(docs, labels, "quality", per_class)
-    truth = sample["label"].to_numpy()
-    rest = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.lit(9), "doc_id").alias("o"))
-    rest = rest.withColumn("o", F.pmod("o", F.lit(1 << 40))).select("o", "text")
+    prior = min(0.98, max(0.02, counts.get(1, 0) / max(1, sum(counts.values()))))
+    sample = labelled_sample(docs, labels, "quality", per_class).drop("lang")
+    rest = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(1 << 40)).alias("order"))
     share = min(1.0, unlabelled / max(1, docs.count()))
-    web = rest.where(F.col("o") < int(share * (1 << 40))).orderBy("o").limit(2 * unlabelled).select("text").toArrow()
+    web = rest.where(F.col("order") < int(share * (1 << 40))).orderBy("order").limit(2 * unlabelled)
+    both = sample.unionByName(web.withColumn("label", F.lit(None).cast("int")))
+    return fitted(both, lambda rows: _fit(rows, prior))
+
+
+def _fit(rows: pa.Table, prior: float) -> QualityModel:
+    """``rows`` without a label are the unlabelled text."""
+    sample, web = rows.filter(pc.is_valid(rows["label"])), rows.filter(pc.is_null(rows["label"]))
+    truth = sample["label"].to_numpy()
     known, mixed = _described(sample["text"]), _described(web["text"])
     every = np.concatenate([known, mixed])
     model = QualityModel(
@@ -58,7 +66,6 @@ def fit_quality(
         model.inner = np.zeros((every.shape[1], 1))
         return model
     model.scale = every.std(0) + 1e-3
-    prior = min(0.98, max(0.02, counts.get(1, 0) / max(1, sum(counts.values()))))
     _descend(model, _scaled(model, known[truth == 1]), _scaled(model, mixed), prior)
     logits = _logits(model, known)
     if (truth == 0).any():

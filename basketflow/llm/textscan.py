@@ -129,7 +129,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base, and their inverses modulo 2^64, for ``n`` positions at least."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 3 * SLICE_BYTES)
+        size = 1 << (n - 1).bit_length()
         tables = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             table = np.full(size, base, np.uint64)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textscan
-from basketflow.llm.learning import CUT_OFF, cut_between, labelled_sample, score_from
+from basketflow.llm.learning import CUT_OFF, cut_between, fitted, labelled_sample, score_from
 
 #: Labelled documents of each class that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 2000
@@ -44,7 +44,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     descent. Each language gets the threshold that parts its own documents best. Without examples
     of both classes, every text scores 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", per_class)
+    return fitted(labelled_sample(docs, labels, "toxic", per_class), lambda sample: _fit(sample, epochs))
+
+
+def _fit(sample: pa.Table, epochs: int) -> ToxicityModel:
     truth = sample["label"].to_numpy()
     rng = np.random.default_rng(5)
     count = len(WIDTHS) * FILTERS
@@ -70,7 +73,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     logits = np.concatenate([_logits(model, words, rows) for words, rows in parts])
     model.threshold = cut_between(logits, truth)
     profiles = np.concatenate([_letter_shares(t) for _, t in textscan.slices(texts)])
-    langs = np.array([x or "" for x in sample["lang"].to_pylist()]) if "lang" in sample.column_names else np.array([])
+    langs = np.array([x or "" for x in sample["lang"].to_pylist()])
     own = [lang for lang in sorted(set(langs.tolist()) - {""})]
     if own:
         model.letters = np.stack([profiles[langs == lang].mean(0) for lang in own])
