@@ -14,6 +14,7 @@ Two ways of counting are kept apart: a *null-count* is NULL when nothing matches
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ from basketflow.schema import (
 FACT_KEYS = ["user_id", "item_id", "item_category"]
 
 
+#: Takes a table and a name, and returns the same rows, perhaps from a stored copy.
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
 def _n(k: int) -> str:
     return f"n{k}"
 
@@ -205,14 +210,23 @@ def _catalogued_pairs(facts: DataFrame, catalog: DataFrame, keep: list[str]) ->
     return p.join(catalog.select("item_id", "item_category"), "item_id", "inner")
 
 
-def pair_category_share(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def as_is(df: DataFrame, name: str) -> DataFrame:
+    """The default ``keep``: joins its input without storing it."""
+    return df
+
+
+def pair_category_share(facts: DataFrame, catalog: DataFrame, keep: Keep = as_is) -> DataFrame:
     """f12: a pair's count over the user's total in the item's catalog category, per
-    behaviour. The group totals are an aggregate joined back on (user, category), which
-    adaptive execution can split when one user dominates."""
-    pairs = _catalogued_pairs(facts, catalog, [_n(k) for k in CODES])
+    behaviour. The group totals are an aggregate joined back on (user, category).
+
+    Adaptive execution splits the partition of a dominant user or item only where both sides of
+    the join are shuffled for it; an aggregate on the join's key isn't. ``keep(df, name)`` may
+    store the aggregates and return the stored tables, whose joins can be split."""
+    pairs = _catalogued_pairs(facts, keep(catalog, "catalog"), [_n(k) for k in CODES])
     pairs = pairs.select("user_id", "item_id", "item_category", *[_null_count(k).alias(_n(k)) for k in CODES])
-    totals = pairs.groupBy("user_id", "item_category").agg(
-        *[F.sum(_n(k)).alias(f"s{k}") for k in CODES]
+    pairs = keep(pairs, "catalogued_pairs")
+    totals = keep(
+        pairs.groupBy("user_id", "item_category").agg(*[F.sum(_n(k)).alias(f"s{k}") for k in CODES]), "totals"
     )
     joined = pairs.join(totals, ["user_id", "item_category"], "inner")
     return joined.select(
@@ -221,7 +235,7 @@ def pair_category_share(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def pair_sibling_recency_gap(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def pair_sibling_recency_gap(facts: DataFrame, catalog: DataFrame, keep: Keep = as_is) -> DataFrame:
     """Pair's latest time per behaviour minus the latest time of that behaviour on the same
     user's other items of the same catalog category.
 
@@ -229,19 +243,19 @@ def pair_sibling_recency_gap(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     ``max_by``; the best time among the other items is the group maximum for every item but
     that one, and for it the maximum over the rest (equal to the maximum when another item
     ties). Both are aggregates joined back on (user, category): no group is ever collected
-    into one list.
+    into one list. ``keep`` is that of ``pair_category_share``.
     """
-    pairs = _catalogued_pairs(facts, catalog, [_t(k) for k in CODES])
+    pairs = keep(_catalogued_pairs(facts, keep(catalog, "catalog"), [_t(k) for k in CODES]), "catalogued_pairs")
     group = ["user_id", "item_category"]
     top = pairs.groupBy(*group).agg(
         *[F.max(_t(k)).alias(f"m{k}") for k in CODES],
         *[F.max_by("item_id", _t(k)).alias(f"a{k}") for k in CODES],
     )
-    with_top = pairs.join(top, group, "inner")
+    with_top = keep(pairs.join(keep(top, "latest"), group, "inner"), "pairs_with_latest")
     runner_up = with_top.groupBy(*group).agg(
         *[F.max(F.when(~F.col("item_id").eqNullSafe(F.col(f"a{k}")), F.col(_t(k)))).alias(f"r{k}") for k in CODES]
     )
-    joined = with_top.join(runner_up, group, "inner")
+    joined = with_top.join(keep(runner_up, "second_latest"), group, "inner")
     gaps = []
     for k, w in zip(CODES, PAIR_WORDS):
         others = F.when(F.col("item_id").eqNullSafe(F.col(f"a{k}")), F.col(f"r{k}")).otherwise(F.col(f"m{k}"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.codes import ratio
 from basketflow.operators.features import (
+    Keep,
+    as_is,
     category_block,
     cross_expressions,
     fact_base,
@@ -57,40 +59,25 @@ def item_block(base: DataFrame) -> DataFrame:
     return out.select("item_id", *[F.col(f"_pick.{c}").alias(c) for c in carried], *F7)
 
 
-def rescale_times(df: DataFrame, divisor: float = 1000.0, columns: list[str] = RESCALED_TIME_COLUMNS) -> DataFrame:
-    """Divides the user and pair latest-time columns by ``divisor``."""
-    return df.withColumns({c: F.col(c) / F.lit(float(divisor)) for c in columns})
-
-
 def _filled(e):
     """A feature as a double with NULL and NaN replaced by 0."""
     return F.coalesce(F.nanvl(e.cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
-def cast_and_fill(df: DataFrame, features: list[str] = MATRIX_FEATURES) -> DataFrame:
-    """Features and label as doubles; NULL and NaN features become 0. Keys and category keep
-    their integer type, so large ids stay exact."""
-    filled = [_filled(F.col(c)).alias(c) for c in features]
-    return df.select(
-        F.col("user_id").cast("long"),
-        F.col("item_id").cast("long"),
-        F.col("item_category").cast("long"),
-        F.col("label").cast("double"),
-        *filled,
-    )
-
-
 def assemble_matrix(
     labels: DataFrame,
     base: DataFrame,
     sentinel: int = MISSING_TIME_SENTINEL,
     divisor: float = 1000.0,
+    keep: Keep = as_is,
 ) -> DataFrame:
     """Left-joins the pair, user and item blocks of ``base`` to ``labels`` (user_id,
-    item_id, label) and derives the 73 features."""
+    item_id, label) and derives the 73 features. ``keep(df, name)`` may store the user and item
+    blocks and return the stored tables: only joins with those can be split for a dominant user
+    or item."""
     pairs = pair_block(base)
-    users = user_block(base, sentinel)
-    items = item_block(base)
+    users = keep(user_block(base, sentinel), "users")
+    items = keep(item_block(base), "items")
     joined = (
         labels.join(pairs, ["user_id", "item_id"], "left")
         .join(users, "user_id", "left")
@@ -122,13 +109,14 @@ def feature_matrix(
     sentinel: int = MISSING_TIME_SENTINEL,
     divisor: float = 1000.0,
     base: DataFrame | None = None,
+    keep: Keep = as_is,
 ) -> DataFrame:
     """The 77-column matrix for target ``day`` over the coded action log.
 
     Rows are the pairs active on ``day`` with their purchase label, or, when ``pairs`` is
     given, those distinct pairs with a NULL label (for scoring a future day). Features come
     from history before ``day``; pass a stored ``base`` (``fact_base`` of that history) to
-    reuse one aggregation across several matrices or jobs.
+    reuse one aggregation across several matrices or jobs, and ``keep`` as in ``assemble_matrix``.
     """
     if base is None:
         base = fact_base(history_slice(log, day))
@@ -136,7 +124,7 @@ def feature_matrix(
         labels = purchase_labels(log, day)
     else:
         labels = pairs.select("user_id", "item_id").distinct().withColumn("label", F.lit(None).cast("int"))
-    return assemble_matrix(labels, base, sentinel, divisor)
+    return assemble_matrix(labels, base, sentinel, divisor, keep)
 
 
 def label_balance(matrix: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,7 @@ def feature_tables(store: FeatureStore, log: DataFrame, catalog: DataFrame, day:
     single block) the block is rolled up straight from the history rows instead.
     """
     L = store.load
+    keep = stored_under(f"{store.root}/inputs-{uuid.uuid4().hex[:8]}")
 
     def facts():
         return L("base") if shared_base else FT.event_facts(history_slice(log, day))
@@ -69,7 +71,7 @@ def feature_tables(store: FeatureStore, log: DataFrame, catalog: DataFrame, day:
 
     def cross():
         items = L("item_cats").select("item_id", *[f"avg_{w}_cnt" for w in ITEM_WORDS]).dropDuplicates(["item_id"])
-        return FT.cross_features(L("pairs"), L("users"), items)
+        return FT.cross_features(L("pairs"), L("users"), keep(items, "cross_items"))
 
     return {
         "base": lambda: FT.fact_base(history_slice(log, day)),
@@ -89,7 +91,7 @@ def feature_tables(store: FeatureStore, log: DataFrame, catalog: DataFrame, day:
         "f9": lambda: L("pairs").select("user_id", "item_id", *F9),
         "f10": lambda: L("categories").select("item_category", *F10),
         "f11": lambda: L("categories").select("item_category", *F11),
-        "f12": lambda: FT.pair_category_share(facts(), dedupe_item_catalog(catalog)),
+        "f12": lambda: FT.pair_category_share(facts(), dedupe_item_catalog(catalog), keep),
         "f13": lambda: L("cross").select("user_id", "item_id", *F13),
         "f14": lambda: L("cross").select("user_id", "item_id", *F14),
         "f15": lambda: L("cross").select("user_id", "item_id", *F15),
@@ -244,7 +246,7 @@ def user_category_affinity_job(spark, data_dir, day=TARGET_DAY):
 def pair_sibling_recency_gap_job(spark, data_dir, day=TARGET_DAY):
     facts = _history_facts(spark, data_dir, day)
     catalog = dedupe_item_catalog(load_table(spark, data_dir, "item_catalog"))
-    return FT.pair_sibling_recency_gap(facts, catalog)
+    return FT.pair_sibling_recency_gap(facts, catalog, stored_under(run_folder(spark, "sibling_gap")))
 
 
 def prepare_action_log_job(spark, data_dir, tz: str = "UTC"):
@@ -263,6 +265,16 @@ def build_purchase_labels_job(spark, data_dir, day=TARGET_DAY):
     return read_columnar(spark, path)
 
 
+def stored_under(root: str) -> FT.Keep:
+    """A ``keep`` that stores each table it gets in a folder below ``root`` and reads it back."""
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        write_columnar(df, f"{root}/{name}", mode="errorifexists")
+        return read_columnar(df.sparkSession, f"{root}/{name}", schema=df.schema)
+
+    return keep
+
+
 def stored_base(spark: SparkSession, log: DataFrame, day, path: str) -> DataFrame:
     """Writes the history aggregate of target ``day`` to ``path`` and reads it back, so the
     feature blocks are rolled up from one stored table instead of separate scans of the log
@@ -276,7 +288,7 @@ def stored_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY, root: str
     root = root or run_folder(spark, "matrix")
     log = coded_actions(spark, data_dir, until=next_day(day))
     base = stored_base(spark, log, day, f"{root}/base")
-    write_columnar(feature_matrix(log, day, base=base), f"{root}/matrix")
+    write_columnar(feature_matrix(log, day, base=base, keep=stored_under(root)), f"{root}/matrix")
     return read_columnar(spark, f"{root}/matrix")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketflow.operators import evaluation as EV
 from basketflow.operators import models as M
 from basketflow.operators.matrix import feature_matrix
-from basketflow.plans.feature_jobs import SCORING_DAY, stored_base, stored_matrix
+from basketflow.plans.feature_jobs import SCORING_DAY, stored_base, stored_matrix, stored_under
 from basketflow.plans.inputs import coded_actions
 from basketflow.schema import MATRIX_FEATURES, MODEL_FEATURES
 from basketflow.sources.tables import load_table
@@ -163,7 +163,7 @@ def score_candidate_pairs_job(spark, data_dir, day: str = SCORING_DAY):
     log = coded_actions(spark, data_dir, until=day)
     base = stored_base(spark, log, day, f"{out}/base")
     pairs = load_table(spark, data_dir, "candidate_pairs")
-    matrix = feature_matrix(log, day, pairs=pairs, base=base)
+    matrix = feature_matrix(log, day, pairs=pairs, base=base, keep=stored_under(out))
     write_columnar(M.score(model, matrix, keys=("user_id", "item_id")), f"{out}/scores")
     return read_columnar(spark, f"{out}/scores")
 
