@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.codes import ratio
-from basketflow.operators.prepare import as_date, history_slice
+from basketflow.operators.prepare import history_slice
 from basketflow.schema import (
     BUY,
     CART,
@@ -332,11 +332,6 @@ def item_daily_stats(log: DataFrame, day: str | dt.date, days: int = 28) -> Data
     return daily_count_stats(log, day, "item_id", names, days).select("item_id", *F7)
 
 
-def target_history(log: DataFrame, day: str | dt.date) -> DataFrame:
-    """History for target ``day``: rows dated strictly before it."""
-    return log.where(F.col("date") < as_date(day))
-
-
 def user_category_affinity(hist: DataFrame, top: int = 3) -> DataFrame:
     """Per user, the ``top`` categories of their history ranked by purchases, then cart
     additions, then smaller category id; categories with neither are left out.

@@ -43,22 +43,6 @@ def select_model_features(matrix: DataFrame, features: list[str] = MODEL_FEATURE
     return matrix.select("user_id", "item_id", "label", *features)
 
 
-# Positions of the twelve model features in the 69-name list of matrix features without the
-# pair latest-time block (f8).
-MODEL_FEATURE_POSITIONS = (3, 4, 5, 7, 8, 10, 11, 14, 23, 43, 44, 56)
-
-
-def select_features_by_index(matrix: DataFrame, positions=MODEL_FEATURE_POSITIONS) -> DataFrame:
-    """Keys, label and the features at ``positions`` of the matrix feature list without f8."""
-    names = [c for c in MATRIX_FEATURES if c not in set(F8)]
-    return matrix.select("user_id", "item_id", "label", *[names[i] for i in positions])
-
-
-def select_features_by_exclusion(matrix: DataFrame, exclude=("user_id", "item_id", "item_category", "label")) -> list[str]:
-    """Every column except keys, category and label."""
-    return [c for c in matrix.columns if c not in set(exclude)]
-
-
 def assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 

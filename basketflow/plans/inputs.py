@@ -20,9 +20,17 @@ def _epoch(day: str | dt.date) -> int:
     return (d - dt.date(1970, 1, 1)).days * 86400
 
 
-def hourly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly behaviour log with parsed date, hour and epoch_s."""
-    return parse_event_time(load_table(spark, data_dir, "behavior_log"))
+def hourly_log(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The hourly behaviour log with parsed date, hour and epoch_s.
+
+    With a ``day``, only rows whose text can hold that date are read: those that start with it,
+    and those that start with white space, which sorts before every digit. Parquet can skip row
+    groups by both conditions.
+    """
+    raw = load_table(spark, data_dir, "behavior_log")
+    if day is not None:
+        raw = raw.where(F.col("time").startswith(day) | (F.col("time") < "0"))
+    return parse_event_time(raw)
 
 
 def coded_actions(

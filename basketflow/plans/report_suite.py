@@ -127,8 +127,8 @@ class ReportSuite:
         return self.spark.createDataFrame(rows, "report string, rows bigint, path string")
 
 
-def _single(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    suite = ReportSuite(spark, hourly_log(spark, data_dir), run_folder(spark, name))
+def _single(spark: SparkSession, data_dir: str, name: str, day: str | None = None) -> DataFrame:
+    suite = ReportSuite(spark, hourly_log(spark, data_dir, day), run_folder(spark, name))
     return suite.run(name)
 
 
@@ -155,7 +155,7 @@ def hourly_uv_report(spark, data_dir):
 
 
 def distinct_on_day_report(spark, data_dir):
-    return _single(spark, data_dir, "distinct_on_day")
+    return _single(spark, data_dir, "distinct_on_day", LAST_DAY)
 
 
 def behavior_hourly_pv_report(spark, data_dir):
@@ -167,7 +167,7 @@ def behavior_totals_report(spark, data_dir):
 
 
 def behavior_totals_on_day_report(spark, data_dir):
-    return _single(spark, data_dir, "behavior_totals_on_day")
+    return _single(spark, data_dir, "behavior_totals_on_day", SALE_DAY)
 
 
 def user_daily_behavior_report(spark, data_dir):

@@ -27,12 +27,38 @@ def read_behavior_log(spark: SparkSession, path: str, mode: str = "FAILFAST") ->
     )
 
 
-def read_item_catalog(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Reads the three-field tab-separated item catalog (item_id, item_geohash, item_category)."""
-    reader = spark.read.option("sep", "\t").option("quote", "")
-    if infer_schema:
-        return reader.option("inferSchema", True).csv(path).toDF("item_id", "item_geohash", "item_category")
-    return reader.schema(ITEM_CATALOG_SCHEMA).csv(path)
+def write_item_catalog(items: DataFrame, path: str, quarantine: str) -> None:
+    """Writes the item catalog as headerless tab-separated text, NULL as an empty field.
+
+    The format has no quotes. Items whose geohash holds a tab or a line break don't fit it and
+    are stored in the table ``quarantine`` instead.
+    """
+    unfit = F.coalesce(F.col("item_geohash").rlike(r"[\t\r\n]"), F.lit(False))
+    fields = [F.coalesce(F.col(c.name).cast("string"), F.lit("")) for c in ITEM_CATALOG_SCHEMA]
+    items.where(~unfit).select(F.concat_ws("\t", *fields)).write.text(path)
+    items.where(unfit).write.parquet(quarantine)
+
+
+def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Reads the headerless tab-separated item catalog (item_id, item_geohash, item_category).
+
+    An empty field is NULL, and any other geohash is kept as it is. The read fails on a line
+    without exactly three fields or with an id that isn't an integer.
+    """
+    fields = F.split("value", "\t", -1)
+    item, geohash, category = (F.get(fields, F.lit(i)) for i in range(3))
+
+    def fits(number: Column) -> Column:
+        return (number == "") | (number.rlike(r"^-?[0-9]+\z") & number.try_cast("long").isNotNull())
+
+    good = (F.size(fields) == 3) & fits(item) & fits(category)
+    bad = F.raise_error(F.concat(F.lit("malformed catalog line: "), F.col("value")))
+    lines = spark.read.text(path).withColumn("value", F.when(good, F.col("value")).otherwise(bad))
+    return lines.select(
+        item.try_cast("long").alias("item_id"),
+        F.nullif(geohash, F.lit("")).alias("item_geohash"),
+        category.try_cast("long").alias("item_category"),
+    )
 
 
 def read_typed_delimited(

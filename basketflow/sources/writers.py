@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -75,9 +78,37 @@ def convert_table(spark: SparkSession, src: DataFrame, dst: str, fmt: str = "orc
     return read_columnar(spark, dst, fmt)
 
 
-def csv_to_columnar(spark: SparkSession, src: str, dst: str, fmt: str = "orc") -> DataFrame:
-    """Converts a headed CSV folder (all columns text) to ORC or Parquet; fails if ``dst`` exists."""
-    return convert_table(spark, spark.read.option("header", True).csv(src), dst, fmt)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes headed CSV that keeps every text value: NULL as an empty field, empty text as ""."""
+    quoted = df.write.option("header", True).option("escape", '"')
+    quoted.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Reads headed CSV with every column as text, unchanged.
+
+    Quoted values may hold line breaks, so one task reads a whole file: keep files at the size
+    of a partition.
+    """
+    # The reader turns an unquoted empty field into this marker, and the marker into NULL. As it
+    # is drawn anew for each read, no value can equal it.
+    marker = uuid.uuid4().hex
+    quoted = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    return quoted.option("lineSep", "\n").option("nullValue", marker).option("emptyValue", "").csv(path)
+
+
+def csv_to_columnar(spark: SparkSession, src: str, orc: str, parquet: str) -> DataFrame:
+    """Converts a headed CSV folder to an ORC and a Parquet table, all columns text.
+
+    Fails before it writes anything if either destination exists. Returns the ORC table.
+    """
+    for dst in (orc, parquet):
+        p, fs = _fs_path(spark, dst)
+        if fs.exists(p):
+            raise FileExistsError(dst)
+    rows = read_csv_text(spark, src)
+    write_columnar(rows, parquet, fmt="parquet", mode="errorifexists")
+    return convert_table(spark, rows, orc, fmt="orc")
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = "date", fmt: str = "parquet") -> None:
@@ -101,9 +132,17 @@ def write_bucketed(
 ) -> None:
     """Registers ``table`` over the external folder ``path``, partitioned by
     ``partition_column`` and bucketed by ``bucket_column``, so joins and aggregations on the
-    bucket column can skip the shuffle."""
+    bucket column can skip the shuffle.
+
+    Rows are first rebalanced on partition and bucket, so that each bucket gets one file, or a
+    few where it is too big for one task, instead of one file per task.
+    """
+    bucket = F.pmod(F.hash(bucket_column), F.lit(buckets))
     (
-        df.write.mode("overwrite")
+        df.withColumn("_bucket", bucket)
+        .hint("rebalance", partition_column, "_bucket")
+        .drop("_bucket")
+        .write.mode("overwrite")
         .format(fmt)
         .partitionBy(partition_column)
         .bucketBy(buckets, bucket_column)

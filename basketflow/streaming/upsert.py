@@ -66,7 +66,8 @@ class PairCountTable:
         day_counts = rows.groupBy("date", "user_id", "item_id").agg(
             *[F.count_if(F.col("behavior_type") == k).alias(n) for k, n in COUNT_NAMES]
         )
-        (day_counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One file per date, or a few for a large one, instead of one per task and date.
+        (day_counts.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{self.root}/days"))
 
     def merge_date(self, coded: DataFrame, date: dt.date | str) -> None:
@@ -85,6 +86,8 @@ class PairCountTable:
         if snap is None:
             return self._totals(days)
         covered = self.spark.read.parquet(f"{snap}/dates")
+        if self._day_partitions() <= {r[0] for r in covered.collect()}:
+            return self.spark.read.parquet(f"{snap}/pairs")
         newer = days.join(covered, "date", "left_anti")
         folded = self.spark.read.parquet(f"{snap}/pairs").withColumnRenamed("last_date", "date")
         return self._totals(folded.unionByName(newer))
@@ -101,7 +104,10 @@ class PairCountTable:
 
 
 def upsert_pair_counts_daily(spark, data_dir):
-    """Merges every date of the action log into a new running pair table."""
+    """Merges every date of the action log into a new running pair table.
+
+    The merged dates are folded at the end, so that the stored table has one row per pair."""
     table = PairCountTable(spark, run_folder(spark, "pair_counts"))
     table.merge_dates(coded_actions(spark, data_dir))
+    table.compact()
     return table.read()

@@ -1,5 +1,6 @@
 """Readers and writers: text round trips, partition pruning, bucketing and time zones."""
 
+import itertools
 import os
 import tempfile
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from basketflow.functions.codes import hour_text_parts
 from basketflow.operators.prepare import prepare_action_log
 from basketflow.sources.tables import load_table
-from basketflow.sources.text import read_behavior_log, read_item_catalog, read_typed_delimited
+from basketflow.sources.text import read_behavior_log, read_item_catalog, read_typed_delimited, write_item_catalog
 from basketflow.sources.writers import (
     csv_to_columnar,
     read_columnar,
     read_report_csv,
     write_bucketed,
+    write_csv,
     write_partitioned,
     write_report_csv,
 )
@@ -70,8 +72,47 @@ def test_csv_to_columnar_and_report_round_trip(spark):
     assert len([p for p in os.listdir(report) if p.endswith(".csv")]) == 1
     back = read_report_csv(spark, report, "date date, pv bigint")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    orc = csv_to_columnar(spark, report, _fresh("orc"), fmt="orc")
-    assert orc.count() == 2
+    assert csv_to_columnar(spark, report, _fresh("orc"), _fresh("parquet")).count() == 2
+
+
+ODD_TEXTS = [None, "", " ", " a ", ",", '"', '""', 'a"b,c', "\\", '\\"', "a\\", "\t", "a\nb", "a\r\nb", "\r", "\n", "#x", "\u2028é\U0001f600", "null", "\x00", "x"]
+
+
+def test_csv_conversion_keeps_every_text(spark):
+    rows = [(i, text, other) for i, (text, other) in enumerate(itertools.product(ODD_TEXTS, ODD_TEXTS))]
+    src, orc, parquet = _fresh("csv"), _fresh("orc"), _fresh("parquet")
+    write_csv(spark.createDataFrame(rows, "id long, a string, b string"), src)
+    expected = sorted((str(i), a, b) for i, a, b in rows)
+    assert sorted(map(tuple, csv_to_columnar(spark, src, orc, parquet).collect()), key=lambda r: r[0]) == expected
+    assert sorted(map(tuple, spark.read.parquet(parquet).collect()), key=lambda r: r[0]) == expected
+    unused = _fresh("orc")
+    with pytest.raises(FileExistsError):
+        csv_to_columnar(spark, src, unused, parquet)
+    assert not os.path.exists(unused)
+
+
+def test_catalog_text_round_trip(spark):
+    rows = [(i, text, -i) for i, text in enumerate(ODD_TEXTS)] + [(None, "x", None)]
+    path, rejected = _fresh("catalog"), _fresh("rejected")
+    write_item_catalog(spark.createDataFrame(rows, "item_id long, item_geohash string, item_category long"), path, rejected)
+    unfit = [r for r in rows if set(r[1] or "") & set("\t\r\n")]
+    assert sorted(map(tuple, spark.read.parquet(rejected).collect())) == unfit
+    got = {tuple(r) for r in read_item_catalog(spark, path).collect()}
+    assert got == {(i, text or None, c) for i, text, c in rows if (i, text, c) not in unfit}
+
+
+@pytest.mark.parametrize("line", ["1\tx", "1\tx\t2\t3", "a\tx\t2", "1\tx\t2.5", "99999999999999999999\tx\t2", ""])
+def test_catalog_read_fails_on_a_bad_line(spark, tmp_path, line):
+    (tmp_path / "catalog.tsv").write_text(f"1\tx\t2\n{line}\n")
+    with pytest.raises(Exception, match="malformed catalog line"):
+        read_item_catalog(spark, str(tmp_path)).collect()
+
+
+def test_bucketed_write_makes_few_files(spark):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id % 97 as user_id", "date_add(date'2020-01-01', cast(id % 3 as int)) as date")
+    path = _fresh("bucketed")
+    write_bucketed(rows, "few_files_" + os.path.basename(os.path.dirname(path)).replace("-", "_"), path)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(path) for f in files) <= 3 * 4
 
 
 def test_partitioned_log_prunes_by_date(spark, sf001):

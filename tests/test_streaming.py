@@ -1,6 +1,7 @@
 """Streams fed in several arrivals with restarts in between: the final stored results must
 equal the batch computation over all rows, with nothing lost or counted twice."""
 
+import glob
 import tempfile
 
 import pytest
@@ -10,7 +11,8 @@ from basketflow.operators.prepare import prepare_action_log
 from basketflow.plans.ingest import landing_rows, quarantine, typed_log
 from basketflow.sources.tables import load_table
 from basketflow.streaming import jobs as ST
-from basketflow.streaming.upsert import PairCountTable
+from basketflow.streaming.upsert import PairCountTable, upsert_pair_counts_daily
+from basketflow.workspace import storage_root
 
 
 def _arrivals(df, parts=3):
@@ -131,3 +133,10 @@ def test_late_visits_count(spark, actions):
     coded = prepare_action_log(spark.read.parquet(src)).where("epoch_s is not null")
     expected = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
     _same(ST.read_daily_pv_uv(spark, root), expected.select("date", "pv", "uv"))
+
+
+def test_stored_pair_table_has_one_row_per_pair(spark, sf001):
+    upsert_pair_counts_daily(spark, sf001)
+    (snapshot,) = glob.glob(f"{storage_root(spark)}/basketflow/pair_counts-*/snapshots/*/pairs")[-1:]
+    stored = spark.read.parquet(snapshot)
+    assert stored.count() == stored.select("user_id", "item_id").distinct().count() > 0
