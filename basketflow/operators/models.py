@@ -125,6 +125,23 @@ def gbt_pipeline(features: list[str] = MATRIX_FEATURES, max_iter: int = 10, min_
     )
 
 
+def purchase_finder_pipeline(features: list[str] = MATRIX_FEATURES, num_trees: int = 60, max_depth: int = 7,
+                             seed: int = MODEL_SEED) -> Pipeline:
+    """A forest that weighs buyers (column ``weight``) as much as the many other pairs."""
+    forest = RandomForestClassifier(
+        labelCol="label", weightCol="weight", numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=10,
+        subsamplingRate=0.8, seed=seed,
+    )
+    return Pipeline(stages=[assembler(features), forest])
+
+
+def weigh_classes(rows: DataFrame) -> DataFrame:
+    """Adds ``weight``, with which both labels have the same total."""
+    n = rows.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count(F.lit(1)).alias("all")).first()
+    rare = (n["all"] - n["pos"]) / max(n["pos"], 1)
+    return rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(float(rare))).otherwise(F.lit(1.0)))
+
+
 def score(model: PipelineModel, df: DataFrame, keys=("user_id", "item_id", "label"), threshold: float = 0.5) -> DataFrame:
     """Batch inference: probability of label 1 and a 0/1 prediction (1 when the probability
     is at least ``threshold``)."""

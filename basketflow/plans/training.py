@@ -120,6 +120,41 @@ def train_logistic_full_matrix_job(spark, data_dir):
     return _train_job(spark, data_dir, "logistic_full_matrix")
 
 
+TUNING_SALT = "threshold-tuning"
+
+
+def train_purchase_finder_job(spark, data_dir):
+    """Finds buyers among the pairs of the target day, and returns the scores of held-out pairs.
+
+    Four fifths of the training pairs fit the forest. The others choose the threshold with the
+    highest F1, as scores of pairs that the forest has seen would be too good. The model, the
+    threshold and a report that sets the result beside the rule "was in the cart" are stored.
+    """
+    out = run_folder(spark, "purchase_finder")
+    split = M.train_test_split(stored_matrix(spark, data_dir, root=f"{out}/matrix"), TRAIN_FRACTION)
+    train, test = (split.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+    parts = M.train_test_split(train, 0.8, salt=TUNING_SALT)
+    model = M.purchase_finder_pipeline().fit(M.weigh_classes(parts.where("part = 'train'").drop("part")))
+    model.write().overwrite().save(f"{models_folder(spark, data_dir)}/purchase_finder")
+
+    tuned = EV.threshold_metrics(M.score(model, parts.where("part = 'test'")), "probability")
+    best = tuned.where("threshold is not null and f1 is not null").orderBy(F.desc("f1"), F.desc("threshold")).first()
+    threshold = best["threshold"] if best else 0.5
+    chosen = spark.createDataFrame([(threshold,)], "threshold double")
+    write_columnar(chosen, f"{models_folder(spark, data_dir)}/purchase_finder_threshold", files=1)
+
+    scored = M.score(model, test, keys=("user_id", "item_id", "label", "ui2_cart_cnt"), threshold=threshold)
+    write_columnar(scored, f"{out}/scores")
+    scored = read_columnar(spark, f"{out}/scores")
+    cart_rule = scored.withColumn("prediction", (F.col("ui2_cart_cnt") > 0).cast("double"))
+    report = [
+        EV.classification_metrics(rows).select(F.lit(name).alias("model"), "*")
+        for name, rows in (("purchase_finder", scored), ("cart_rule", cart_rule))
+    ]
+    write_report_csv(report[0].unionByName(report[1]), f"{out}/metrics")
+    return scored.drop("ui2_cart_cnt")
+
+
 COMPARED_MODELS = ("logistic", "logistic_pca", "random_forest", "gbt")
 
 
