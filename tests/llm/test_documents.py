@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
+from importlib import resources
 
 import pytest
 from tokenizers import Tokenizer
@@ -179,3 +181,25 @@ def test_license_texts_and_notices(spark):
             (2, "CC-BY-NC-4.0", ("CC-BY-NC-4.0",)),
         ]
     )
+
+
+def test_whole_licenses_are_found_in_other_spellings(spark):
+    texts = resources.files("basketflow.llm").joinpath("license_texts")
+    full = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in texts.iterdir()}
+    # The holders are made up for the test.
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Nobody Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "NOBODY INC. AND")
+    rows = [
+        ("MIT", "The MIT Licence (MIT)\n\nCopyright © 2031 A. Nobody\n\n" + full["MIT"].replace("sublicense", "sub-licence")),
+        ("MIT", "Copyright 2031 A. Nobody. " + " ".join(full["MIT"].split())),
+        ("ISC", "/* (c)2031, A. Nobody\n * " + full["ISC"].replace("and/or", "and").replace("\n", "\n * ") + "/"),
+        ("BSD-3-Clause", "Copyright (c) 2031, Nobody Inc.\nAll rights reserved.\n\n" + textwrap.fill(bsd, 50)),
+        ("BSD-2-Clause", re.sub(r"(?m)^\d\.", "*", full["BSD-2-Clause"])),
+        ("Apache-2.0", full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 A. Nobody")),
+        ("Apache-2.0", textwrap.fill(full["Apache-2.0"].split("END OF TERMS")[0], 60).replace("http:", "https:")),
+        (None, full["MIT"] + "\nAnd one more condition."),
+        (None, full["BSD-3-Clause"].split("THIS SOFTWARE")[0]),
+        *full.items(),
+    ]
+    docs = docs_of(spark, [(k, text) for k, (_, text) in enumerate(rows)])
+    found = {r.doc_id: r.license_id for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert [found[k] for k in range(len(rows))] == [name for name, _ in rows]
