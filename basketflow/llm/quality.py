@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textscan
-from basketflow.llm.learning import CUT_OFF, cut_between, fitted, labelled_sample, score_from
+from basketflow.llm.learning import CUT_OFF, cut_between, fitted, label_counts, labelled_sample, score_from
 
 #: Labelled documents of each class, and unlabelled ones, that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 3000
@@ -40,8 +40,8 @@ def fit_quality(
     The class prior is the share of quality 1 among the labelled documents. A small network
     minimises the non-negative unbiased risk: positives pay for looking bad, unlabelled text for
     looking good beyond what its hidden positives explain, and that second part never falls
-    below 0. Labelled documents of both classes only place the threshold. The three samples are
-    chosen by hash and bounded by the parameters. Without trusted positives, every text scores 0.
+    below 0. The samples of trusted and unlabelled text are chosen by hash and bounded by the
+    parameters. All labelled documents of both classes place the threshold. Without trusted positives, every text scores 0.
     """
     counts = dict(labels.where("quality in (0, 1)").groupBy("quality").count().collect())
     prior = min(0.98, max(0.02, counts.get(1, 0) / max(1, sum(counts.values()))))
@@ -50,7 +50,12 @@ def fit_quality(
     share = min(1.0, unlabelled / max(1, docs.count()))
     web = rest.where(F.col("order") < int(share * (1 << 40))).orderBy("order").limit(2 * unlabelled)
     both = sample.unionByName(web.withColumn("label", F.lit(None).cast("int")))
-    return fitted(both, lambda rows: _fit(rows, prior))
+    model = fitted(both, lambda rows: _fit(rows, prior))
+    if np.isfinite(model.threshold) and counts.get(0):
+        spread = label_counts(docs, labels, "quality", lambda texts: (_logits(model, describe(texts)), np.zeros(len(texts), int)))
+        if sum(spread["zeros"].to_pylist()):
+            model.threshold = cut_between(spread)
+    return model
 
 
 def _fit(rows: pa.Table, prior: float) -> QualityModel:
@@ -67,11 +72,8 @@ def _fit(rows: pa.Table, prior: float) -> QualityModel:
         return model
     model.scale = every.std(0) + 1e-3
     _descend(model, _scaled(model, known[truth == 1]), _scaled(model, mixed), prior)
-    logits = _logits(model, known)
-    if (truth == 0).any():
-        model.threshold = cut_between(logits, truth)
-    else:
-        model.threshold = float(np.quantile(_logits(model, mixed), 1 - prior))
+    # For labels of one class only.
+    model.threshold = float(np.quantile(_logits(model, mixed), 1 - prior))
     return model
 
 

@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textscan
-from basketflow.llm.learning import CUT_OFF, cut_between, fitted, labelled_sample, score_from
+from basketflow.llm.learning import CUT_OFF, cut_between, fitted, label_counts, labelled_sample, score_from
 
 #: Labelled documents of each class that the classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 2000
@@ -41,13 +42,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
 
     The sample holds ``per_class`` whole documents of each class at most. Embeddings start from how
     strongly a word or prefix speaks for toxic documents; all weights are then trained by gradient
-    descent. Each language gets the threshold that parts its own documents best. Without examples
-    of both classes, every text scores 0.
+    descent. Each language gets the threshold that parts its own documents best, counted over all
+    labelled ones, so that it fits how common toxic documents are. Without examples of both
+    classes, every text scores 0.
     """
-    return fitted(labelled_sample(docs, labels, "toxic", per_class), lambda sample: _fit(sample, epochs))
+    model = fitted(labelled_sample(docs, labels, "toxic", per_class), lambda sample: _fit(sample, epochs))
+    if np.isinf(model.threshold):
+        return model
+    counts = label_counts(docs, labels, "toxic", lambda texts: (_logits(model, *_features(texts)), _language(model, texts)))
+    model.threshold = cut_between(counts)
+    model.thresholds = np.full(len(model.letters), model.threshold)
+    for k in range(len(model.letters)):
+        own = counts.filter(pc.equal(counts["group"], k))
+        if min(sum(own["zeros"].to_pylist()), sum(own["ones"].to_pylist())) >= LEAST_FOR_THRESHOLD:
+            model.thresholds[k] = cut_between(own)
+    return model
 
 
 def _fit(sample: pa.Table, epochs: int) -> ToxicityModel:
+    """All but the thresholds; the common one stays infinite if a class has no examples."""
     truth = sample["label"].to_numpy()
     rng = np.random.default_rng(5)
     count = len(WIDTHS) * FILTERS
@@ -70,17 +83,12 @@ def _fit(sample: pa.Table, epochs: int) -> ToxicityModel:
     model.weights[::FILTERS] = 1
     model.offset = -2.0
     _descend(model, ids, truth, epochs, rng)
-    logits = np.concatenate([_logits(model, words, rows) for words, rows in parts])
-    model.threshold = cut_between(logits, truth)
+    model.threshold = 0.0
     profiles = np.concatenate([_letter_shares(t) for _, t in textscan.slices(texts)])
     langs = np.array([x or "" for x in sample["lang"].to_pylist()])
     own = [lang for lang in sorted(set(langs.tolist()) - {""})]
     if own:
         model.letters = np.stack([profiles[langs == lang].mean(0) for lang in own])
-        few = [min(np.bincount(truth[langs == lang], minlength=2)) < LEAST_FOR_THRESHOLD for lang in own]
-        model.thresholds = np.array(
-            [model.threshold if f else cut_between(logits[langs == lang], truth[langs == lang]) for lang, f in zip(own, few)]
-        )
     return model
 
 
@@ -97,10 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in textscan.slices(batch.column("text")):
-                cut = np.full(len(texts), model.threshold)
-                if len(model.letters):
-                    likeness = np.sqrt(_letter_shares(texts)) @ np.sqrt(model.letters).T
-                    cut = np.where(likeness.any(1), model.thresholds[likeness.argmax(1)], cut)
+                cut = np.append(model.thresholds, model.threshold)[_language(model, texts)]
                 score = score_from(_logits(model, *_features(texts)), cut)
                 rows = batch.slice(at, len(texts))
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(score)], batch.schema.names)
@@ -109,6 +114,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= CUT_OFF).cast("int"))
 
 
+def _language(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """The number of the language that each text's letters resemble most; -1 if none."""
+    if not len(model.letters):
+        return np.full(len(texts), -1)
+    likeness = np.sqrt(_letter_shares(texts)) @ np.sqrt(model.letters).T
+    return np.where(likeness.any(1), likeness.argmax(1), -1)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The embedding buckets of each word and its prefixes, and each row's offset in the words."""
     hashes, rows = textscan.hash_words(texts, textscan.ALPHANUMERIC, PREFIXES)

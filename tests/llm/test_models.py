@@ -39,3 +39,20 @@ def test_odd_rows_and_empty_tables(spark):
             assert scored.where("score between 0 and 1 and predicted in (0, 1)").count() == len(ODD)
         found = identify_language(docs, language_profiles(known)).orderBy("doc_id").collect()
         assert [r.lang_pred for r in found] == (["de"] if known is docs else ["und"]) + ["und"] * 3
+
+
+@pytest.mark.parametrize(
+    ("fit", "score", "label", "common"), [(fit_toxicity, score_toxicity, "toxic", 0), (fit_quality, score_quality, "quality", 1)]
+)
+def test_thresholds_suit_all_labelled_documents(spark, sf001, fit, score, label, common):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", label)
+    # Labels turned over at random make the classes overlap, as in real data.
+    labels = labels.withColumn(label, F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 0, common).otherwise(F.col(label)))
+    scored = score(docs, fit(docs, labels, per_class=15)).join(labels, "doc_id").select("score", "predicted", label).toPandas()
+    truth = scored[label] == 1
+
+    def f1(found):
+        return 2 * (found & truth).sum() / (found.sum() + truth.sum())
+
+    assert f1(scored["predicted"] == 1) >= max(f1(scored["score"] >= cut) for cut in scored["score"].unique()) - 0.005
