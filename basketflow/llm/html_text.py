@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ _INLINE = set(
 )
 _AROUND = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog"}
 _MAIN = {"article", "main"}
+#: Headings and paragraphs: text however short they are.
+_PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark an element beside the main text.
 _BESIDE = set(
     "ad ads advert advertisement adverts advertising adsense sponsor sponsored promo promotion nav navbar navigation "
@@ -49,10 +53,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Markup is stripped into lines, one per block element. Lines of elements that stand beside the
     text by their kind or name (menus, headers, footers, sidebars, notices, adverts, forms, reader
-    comments, hidden parts, scripts, styles) count as empty, and links add no length. The text
-    lengths of neighbouring lines are summed; a passage starts where the sums surge and ends
-    where they dive to nothing, and passages that rise clearly out of the page are kept whole.
-    Where a page marks its article, passages are sought in there, and gaps inside it don't count.
+    comments, hidden parts, scripts, styles) are cut out. Where a page marks its article, all other
+    lines in there are its text. Elsewhere links add no length, and the text lengths of neighbouring
+    lines are summed: the text begins with the first heading, paragraph or passage whose sums rise
+    clearly out of the page, and ends with the last. In between, only lines that are wholly links
+    are left out, unless they are headings or paragraphs.
 
     Returns page_id, url, text string (character references decoded, white space inside a block
     turned into one space, blocks joined by line ends; empty if there is none) and n_chars long
@@ -81,17 +86,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None) -> str:
     """The main text of one page."""
     lines = _lines(page or "")
-    if any(inside for _, _, inside in lines):
-        # Only text counts inside a marked article; what was cut out of it leaves no gap.
-        lines = [line for line in lines if line[2] and line[0]]
+    if any(line.in_article for line in lines):
+        return "\n".join(line.text for line in lines if line.in_article and line.text)
     if not lines:
         return ""
-    kept = _passages(np.array([length for _, length, _ in lines]))
-    return "\n".join(text for (text, _, _), keep in zip(lines, kept) if keep and text)
+    begins = _passages(np.array([line.length for line in lines]))
+    begins |= [line.block in _HEADINGS or (line.block in _PROSE and line.length > 0) for line in lines]
+    if not begins.any():
+        return ""
+    first, last = np.flatnonzero(begins)[[0, -1]]
+    return "\n".join(line.text for line in lines[first : last + 1] if line.text and (line.length or line.block in _PROSE))
 
 
 def _passages(lengths: np.ndarray) -> np.ndarray:
-    """Which lines lie between a surge and the next dive of the block lengths."""
+    """Which lines lie in a passage whose block lengths rise clearly out of the page."""
     sums = np.convolve(lengths, np.ones(BLOCK_LINES, np.int64), "same")
     full = np.concatenate([[False], lengths > 0, [False]])
     edges = np.flatnonzero(full[1:] != full[:-1]).reshape(-1, 2)
@@ -102,20 +110,31 @@ def _passages(lengths: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, length outside links, inside a marked article) of each block; '' where text was cut out."""
+class _Line(NamedTuple):
+    text: str
+    #: Outside links.
+    length: int
+    in_article: bool
+    #: The name of the block element that holds the text.
+    block: str
+
+
+def _lines(page: str) -> list[_Line]:
+    """Each block of a page; one without text where text was cut out."""
     tokens = [(m.start(), m.end(), m[2], (m[3] or "").lower(), m[4] or "") for m in _TOKEN.finditer(page)]
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[_Line] = []
     parts: list[str] = []
-    linked, in_link, depth, at, k = 0, False, 0, 0, 0
+    linked, in_link, closed, block, depth, at, k = 0, False, True, "", 0, 0, 0
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), depth > 0))
+            lines.append(_Line(text, max(0, len(text) - linked), depth > 0, block))
         parts.clear()
         linked = 0
+        # A link that is never closed ends with its block.
+        in_link = in_link and closed
 
     def add(text: str) -> None:
         nonlocal linked
@@ -132,10 +151,13 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         if name not in _INLINE:
             close()
+            if name not in _VOID:
+                block = "" if closing else name
         elif name in ("br", "td", "th"):
             parts.append(" ")
         if name == "a":
             in_link = not closing
+            closed = closing or _is_closed(tokens, k)
         if name in _MAIN:
             depth = max(0, depth + (-1 if closing else 1))
         elif not closing and name not in _VOID and _is_beside(name, attributes, depth > 0):
@@ -143,12 +165,17 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
             if last is not None:
                 at, k = tokens[last][1], last + 1
                 if name not in _INLINE:
-                    lines.append(("", 0, depth > 0))
+                    lines.append(_Line("", 0, depth > 0, ""))
     add(page[at:])
     close()
     return lines
 
 
+def _is_closed(tokens: list[tuple], k: int) -> bool:
+    """Whether the link whose start tag comes before token ``k`` ends before the next one starts."""
+    return next((bool(tokens[n][2]) for n in range(k, len(tokens)) if tokens[n][3] == "a"), False)
+
+
 def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _AROUND or (name == "header" and not in_article):
         return True

@@ -20,6 +20,12 @@ LONG = "A paragraph that goes on for quite a while, as the text of an article do
         (f"<main><p>{LONG}</p><aside>Aside</aside><script>var a='</p>';</script><p>x\n  <b>y</b>&nbsp;z</main>", f"{LONG}\nx y z"),
         ("<article>short</article>", "short"),
         (f"<!-- <p>no</p> --><p>{LONG}</p><form><p>{LONG}</p></form><div style='display:none'>{LONG}</div>", LONG),
+        (f"<div><h1>A title</h1><div class=ad>Buy</div><p>{LONG * 40}</p><div class=share>Share</div><p>The end.</p></div>",
+         f"A title\n{LONG * 40}\nThe end."),
+        (f"<article><h1><a href='/t'>T</a></h1><div class=ad>Buy</div><p>{LONG * 40}</p><p><a href='/s'>Source</a></p></article>",
+         f"T\n{LONG * 40}\nSource"),
+        (f"<ul><li><a href='/'>Home</a></li></ul><h2><a name=top>Top</h2><div>{LONG}</div><div>{LONG}</div><p>See <a href='/x'>x</a></p>",
+         f"Top\n{LONG}\n{LONG}\nSee x"),
     ],
 )
 def test_main_text(page, text):
