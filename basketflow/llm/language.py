@@ -89,7 +89,7 @@ def _nearest(letters: np.ndarray, profiles: Profiles) -> tuple[str, float]:
     if not len(letters) or not profiles.languages:
         return UNKNOWN, 0.0
     ngrams, counts = np.unique(_ngrams(letters), return_counts=True)
-    order = np.argsort(np.maximum(0, 65_535 - counts).astype(np.uint16), kind="stable")[:PROFILE]
+    order = np.argsort(-counts, kind="stable")[:PROFILE]
     ngrams, counts = ngrams[order], counts[order]
     edges = np.flatnonzero(np.diff(counts, prepend=-1, append=-1))
     rank = np.repeat((edges[:-1] + edges[1:] - 1) / 2, np.diff(edges))

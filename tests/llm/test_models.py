@@ -56,3 +56,10 @@ def test_thresholds_suit_all_labelled_documents(spark, sf001, fit, score, label,
         return 2 * (found & truth).sum() / (found.sum() + truth.sum())
 
     assert f1(scored["predicted"] == 1) >= max(f1(scored["score"] >= cut) for cut in scored["score"].unique()) - 0.005
+
+
+def test_very_long_texts_rank_their_ngrams_by_frequency(spark):
+    texts = [(n, "e " * (9 * n) + "c " * (8 * n) + "a " * (7 * n), "xx") for n in (10, 10_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    short, long = (r.score for r in identify_language(docs, language_profiles(docs)).orderBy("doc_id").collect())
+    assert long == pytest.approx(short, abs=1e-3)
