@@ -59,23 +59,27 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
         F.array().cast(f"array<{item}>").alias("items"),
         F.array().cast("array<struct<start:long,end:long>>").alias("hit_spans"),
     )
-    parts = _parts(benchmark)
-    folder = run_folder(spark, "contamination") if len(parts) > 1 else ""
-    for number, part in enumerate(parts):
+    items, count = _parts(benchmark)
+    if count > 1:
+        folder = run_folder(spark, "contamination")
+        items = stored(items, f"{folder}/items")
+    for number in range(count):
         if number:
             docs = stored(docs, f"{folder}/scan-{number}")
-        docs = docs.mapInArrow(_scanner(_fingerprints(part, window, gram)), docs.schema)
+        # Only this part of the benchmark is in memory, and only until its scan is set up.
+        wanted = _fingerprints(items.where(F.col("part") == number).drop("part").toArrow(), window, gram)
+        docs = docs.mapInArrow(_scanner(wanted), docs.schema)
+        del wanted
     hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return docs.withColumn("n_hit", hit)
 
 
-def _parts(benchmark: DataFrame) -> list[pa.Table]:
-    """The distinct items, in parts of about WORDS_PER_SCAN words. One part is in memory at a time later on."""
+def _parts(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items with the number of their part, and how many parts of about WORDS_PER_SCAN words there are."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text") / 4), F.lit(0))).first()[0]
     count = max(1, round(size / WORDS_PER_SCAN + 0.5))
-    part = F.pmod(F.xxhash64("text"), F.lit(count))
-    return [items.where(part == k).toArrow() for k in range(count)]
+    return items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(count))), count
 
 
 def _fingerprints(part: pa.Table, window: int, gram: int) -> Fingerprints:

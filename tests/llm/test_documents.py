@@ -158,6 +158,17 @@ def test_benchmark_hits_match_plain_search(spark, corpus, monkeypatch, words_per
     assert mark_contaminated(docs_of(spark, corpus), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_one_part_of_the_benchmark_is_fetched_for_each_scan(spark, corpus, monkeypatch):
+    monkeypatch.setattr(contamination, "WORDS_PER_SCAN", 20)
+    benchmark = spark.createDataFrame(corpus[:12], "item_id long, text string")
+    steps, kind = [], type(benchmark)
+    fetch, prepare = kind.toArrow, contamination._fingerprints
+    monkeypatch.setattr(kind, "toArrow", lambda table: steps.append("fetch") or fetch(table))
+    monkeypatch.setattr(contamination, "_fingerprints", lambda *given: steps.append("scan") or prepare(*given))
+    mark_contaminated(docs_of(spark, corpus[:3]), benchmark)
+    assert len(steps) > 2 and steps == ["fetch", "scan"] * (len(steps) // 2)
+
+
 def test_license_texts_and_notices(spark):
     mine = spark.createDataFrame(
         [("Own-1", "Own Licence, version 1\nCopyright 2020 Someone\n\nDo as you like.")], "license_id string, text string"
