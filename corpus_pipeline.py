@@ -21,6 +21,8 @@ from basketflow.workspace import run_folder
 
 #: Texts that rank their n-grams less like any language's profile than this are in none of them.
 LEAST_LANGUAGE_SCORE = 0.15
+#: Shared words in a row that make a document contaminated.
+PASSAGE_WORDS = 10
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of ten words from the benchmark."""
-    marked = mark_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without a passage of ten words from the benchmark.
+
+    Items of fewer words have no such passage: a short answer such as 'Yes' stands in any text.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    marked = mark_contaminated(docs, benchmark.where(words >= PASSAGE_WORDS), window=PASSAGE_WORDS)
     return marked.where("n_hit = 0").select(docs.columns)
 
 

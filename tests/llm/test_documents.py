@@ -11,6 +11,7 @@ from importlib import resources
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketflow.llm import contamination, grouped, near_duplicates, packing
 from basketflow.llm.contamination import mark_contaminated
 from basketflow.llm.licenses import known_licenses, scan_licenses
@@ -169,6 +170,13 @@ def test_one_part_of_the_benchmark_is_fetched_for_each_scan(spark, corpus, monke
     assert len(steps) > 2 and steps == ["fetch", "scan"] * (len(steps) // 2)
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    ten = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Yes"), (2, ten)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs_of(spark, [(1, "Yes, it is."), (2, f"Count: {ten}."), (3, None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
 def test_license_texts_and_notices(spark):
     mine = spark.createDataFrame(
         [("Own-1", "Own Licence, version 1\nCopyright 2020 Someone\n\nDo as you like.")], "license_id string, text string"
