@@ -43,6 +43,24 @@ def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def segments(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Cuts a stream that is sorted by ``column`` where its value changes, NULL being a value.
+
+    Yields whether a new value begins, and rows of one value. The rows of a value can come in
+    several parts, so that none has to be held.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column)
+        kinds = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        cuts = [0, *(np.flatnonzero(kinds[1:] != kinds[:-1]) + 1).tolist(), len(kinds)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield bool(a) or last is None or values[0].as_py() != last[0], batch.slice(a, b - a)
+        last = (values[len(values) - 1].as_py(),)
+
+
 def reach(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """Component numbers of ``n`` members; ``linked(i, others)`` says which of ``others`` link to i.
 

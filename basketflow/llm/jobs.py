@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from basketflow.llm.contamination import mark_contaminated
+from basketflow.llm.conversations import conversation_digests, plan_repairs, repaired_turns
 from basketflow.llm.html_text import extract_text
 from basketflow.llm.language import identify_language, language_profiles
 from basketflow.llm.licenses import known_licenses, scan_licenses
@@ -102,3 +104,26 @@ def _scored(spark: SparkSession, data_dir: str, unseen: Column, fit: Callable, s
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is, and those whose notices it holds."""
     return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), known_licenses(spark))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and the SHA-256 of the repaired conversation."""
+    plans = plan_repairs(turns)
+    digests = conversation_digests(repaired_turns(turns, plans)).withColumnRenamed("conv_id", "repaired")
+    return (
+        plans.join(digests, F.col("conv_id").eqNullSafe(F.col("repaired")), "left")
+        .withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
+        .drop("repaired", "sha256")
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ids under the vocabulary for many languages, and what they decode to, as SHA-256."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return decode_ids(encode_texts(docs, ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

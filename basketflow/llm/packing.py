@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from basketflow.llm import textscan
-from basketflow.llm.tokens import encode, encoding
+from basketflow.llm.tokens import encoding
 
 #: Ids that are planned together; the plan's last, unfinished sequence passes on to the next part.
 PLANNED_TOKENS = 1 << 18
@@ -43,7 +43,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(vocabulary)
-        ends = _sentence_ends(encoder)
+        ends = _sentence_ends(encoder.by_pattern)
         context = TaskContext.get()
         sequence = (context.partitionId() if context else 0) << 33
         held = _Held()
@@ -51,7 +51,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
             for at, texts in textscan.slices(batch.column("text")):
                 names = batch.column("doc_id").slice(at, len(texts))
                 for k, text in enumerate(texts.to_pylist()):
-                    held.add(names[k : k + 1], np.append(encode(encoder, text), np.uint32(end_id)))
+                    held.add(names[k : k + 1], np.append(encoder.encode(text), np.uint32(end_id)))
                     if held.size >= PLANNED_TOKENS:
                         cuts = _plan(*held.cuts(ends, window), window)
                         yield held.take(cuts[:-1], sequence, with_ids)

@@ -9,15 +9,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import DataFrame
 
 from basketflow.llm import textscan
+from basketflow.llm.byte_bpe import PRE_TOKEN, Codec
 
-#: How byte-level BPE vocabularies of this family cut a text into pre-tokens.
-PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct pre-tokens whose counts a task keeps; those beyond are counted anew each time.
-KEPT_PRE_TOKENS = 500_000
+#: Distinct pre-tokens whose counts a task keeps, and their greatest length; others are counted anew each time.
+KEPT_PRE_TOKENS, KEPT_LENGTH = 500_000, 100
 LONG_TEXT = 1 << 20
 
 
@@ -28,7 +26,7 @@ def read_vocabulary(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoding(vocabulary: str) -> tiktoken.Encoding:
+def encoding(vocabulary: str) -> Codec:
     """An encoder with the ids of a byte-level BPE ``tokenizer.json``, its added tokens included."""
     described = json.loads(vocabulary)
     if described["pre_tokenizer"]["type"] != "ByteLevel" or described["pre_tokenizer"]["add_prefix_space"]:
@@ -44,24 +42,19 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
         for token, rank in described["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
-
-
-def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a whole text; special strings inside it become their own ids."""
-    return encoder.encode_to_numpy(text, allowed_special="all")
+    return Codec(ranks, special)
 
 
 class _PieceCounts(dict):
     """Pre-token -> number of ids, worked out when first asked for."""
 
-    def __init__(self, encoder: tiktoken.Encoding):
+    def __init__(self, encoder: Codec):
         super().__init__()
         self._encoder = encoder
 
     def __missing__(self, pre_token: str) -> int:
-        count = len(self._encoder.encode_ordinary(pre_token))
-        if len(self) < KEPT_PRE_TOKENS:
+        count = len(self._encoder.merge(pre_token))
+        if len(self) < KEPT_PRE_TOKENS and len(pre_token) <= KEPT_LENGTH:
             self[pre_token] = count
         return count
 
@@ -81,12 +74,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFram
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(vocabulary)
         counts, pre_tokens = _PieceCounts(encoder), regex.compile(PRE_TOKEN)
-        special = regex.compile("|".join(map(regex.escape, sorted(encoder.special_tokens_set, key=len, reverse=True))))
 
         def tokens(text: str) -> int:
             total, at = 0, 0
-            if encoder.special_tokens_set:
-                for found in special.finditer(text):
+            if encoder.special:
+                for found in encoder.special.finditer(text):
                     total, at, before = total + 1, found.end(), text[at : found.start()]
                     total += sum(map(counts.__getitem__, pre_tokens.findall(before)))
                 text = text[at:] if at else text
