@@ -101,7 +101,7 @@ def profile_columns(df: DataFrame, columns: list[str], accuracy: int = 10000) ->
 
 
 def feature_correlation(spark: SparkSession, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every unordered pair of ``columns`` (NULL for a constant column).
+    """Pearson correlation of every unordered pair of ``columns`` (NULL for a constant column, or without rows).
 
     Columns are first centred and scaled by their range, so that neither large values nor tiny
     variances lose precision. MLlib then computes the correlation matrix with one distributed
@@ -120,7 +120,8 @@ def feature_correlation(spark: SparkSession, df: DataFrame, columns: list[str])
     vec = VectorAssembler(inputCols=list(columns), outputCol="_v", handleInvalid="keep").transform(
         df.select(*[F.col(c).cast("double") for c in columns])
     )
-    m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
+    unknown = len(constant) == len(columns)  # also if there are no rows
+    m = np.full((len(columns),) * 2, np.nan) if unknown else Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
     rows = []
     for a in range(len(columns)):
         for b in range(a + 1, len(columns)):

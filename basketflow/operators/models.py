@@ -54,7 +54,9 @@ def unscaled_std_scaler(input_col: str = "features", output_col: str = "scaled")
 
 def scale_features(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Each feature divided by its sample deviation over all rows of ``df`` (0 when the
-    deviation is 0 or undefined); other columns are kept."""
+    deviation is 0 or undefined); other columns are kept. A table without rows stays empty."""
+    if df.isEmpty():
+        return df.withColumns({c: F.col(c).cast("double") for c in features})
     assembled = assembler(features).transform(df)
     model = unscaled_std_scaler().fit(assembled)
     arr = vector_to_array(F.col("scaled"))

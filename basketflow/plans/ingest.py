@@ -53,12 +53,19 @@ def ingest_log_lines(spark: SparkSession, lines: DataFrame, dest: str, fail_fast
     return typed_log(spark, dest)
 
 
+#: Declared, since a table without rows has no files to tell its columns.
+STORED_LOG = (
+    "user_id long, item_id long, behavior_type int, user_geohash string, item_category long, date date, hour int, "
+    "line string, quality string"
+)
+
+
 def typed_log(spark: SparkSession, dest: str) -> DataFrame:
-    return read_columnar(spark, dest).where(F.col("quality") == "good").select(*TYPED_LOG_COLUMNS)
+    return read_columnar(spark, dest, schema=STORED_LOG).where(F.col("quality") == "good").select(*TYPED_LOG_COLUMNS)
 
 
 def quarantine(spark: SparkSession, dest: str) -> DataFrame:
-    return read_columnar(spark, dest).where(F.col("quality") == "quarantine").select("line")
+    return read_columnar(spark, dest, schema=STORED_LOG).where(F.col("quality") == "quarantine").select("line")
 
 
 def ingest_behavior_log(spark, data_dir, fail_fast: bool = False):

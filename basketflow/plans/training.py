@@ -65,12 +65,12 @@ def pca_project_job(spark, data_dir):
 # --- classifiers ----------------------------------------------------------------------------
 
 MODEL_SPECS = {
-    # name: (pipeline factory, rebalance negatives first?)
-    "logistic": (lambda: M.logistic_pipeline(MODEL_FEATURES), True),
-    "logistic_pca": (lambda: M.logistic_pca_pipeline(MODEL_FEATURES), True),
-    "random_forest": (lambda: M.random_forest_pipeline(MATRIX_FEATURES), False),
-    "gbt": (lambda: M.gbt_pipeline(MATRIX_FEATURES), False),
-    "logistic_full_matrix": (lambda: M.logistic_full_pipeline(MATRIX_FEATURES), False),
+    # name: (pipeline factory, its features, rebalance negatives first?)
+    "logistic": (M.logistic_pipeline, MODEL_FEATURES, True),
+    "logistic_pca": (M.logistic_pca_pipeline, MODEL_FEATURES, True),
+    "random_forest": (M.random_forest_pipeline, MATRIX_FEATURES, False),
+    "gbt": (M.gbt_pipeline, MATRIX_FEATURES, False),
+    "logistic_full_matrix": (M.logistic_full_pipeline, MATRIX_FEATURES, False),
 }
 
 
@@ -78,12 +78,13 @@ def train_and_score(spark: SparkSession, matrix: DataFrame, name: str, model_pat
     """Fits model ``name`` on the training part of ``matrix``, saves it to ``model_path``,
     stores the test-row predictions and the metrics report under ``out``, and returns the
     stored predictions."""
-    make, rebalance = MODEL_SPECS[name]
+    make, features, rebalance = MODEL_SPECS[name]
+    matrix = matrix.select("user_id", "item_id", "label", *features)
     rows = M.downsample_negatives(matrix, NEGATIVE_FRACTION) if rebalance else matrix
     split = M.train_test_split(rows, TRAIN_FRACTION)
     train = split.where(F.col("part") == "train").drop("part").persist()
     try:
-        model = make().fit(train)
+        model = make(features).fit(train)
     finally:
         train.unpersist()
     model.write().overwrite().save(model_path)

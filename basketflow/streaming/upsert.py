@@ -20,6 +20,7 @@ from basketflow.sources.writers import is_complete, mark_complete, write_columna
 from basketflow.workspace import run_folder
 
 COUNT_NAMES = [(CLICK, "clicks"), (FAVOURITE, "favourites"), (CART, "carts"), (BUY, "buys")]
+DAY_COLUMNS = f"user_id long, item_id long, {' long, '.join(name for _, name in COUNT_NAMES)} long, date date"
 
 
 class PairCountTable:
@@ -81,7 +82,7 @@ class PairCountTable:
         )
 
     def read(self) -> DataFrame:
-        days = self.spark.read.parquet(f"{self.root}/days")
+        days = self.spark.read.schema(DAY_COLUMNS).parquet(f"{self.root}/days")
         snap = self._snapshot()
         if snap is None:
             return self._totals(days)

@@ -7,7 +7,9 @@ that hold benchmark passages, and pack what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import stored
@@ -25,10 +27,23 @@ LEAST_LANGUAGE_SCORE = 0.15
 PASSAGE_WORDS = 10
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ids and texts ``judge`` finds to meet the condition.
+
+    Their other columns ride along in one, so that none has the name of a column that ``judge`` adds.
+    """
+    others = F.struct(F.lit(1).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    found = judge(docs.select("doc_id", "text", others.alias("others"))).where(condition)
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier fitted on the labelled ones doesn't call toxic."""
+    """Documents that a classifier fitted on the labelled ones doesn't call toxic.
+
+    NULL and empty texts stay. Repeated rows are judged alike.
+    """
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return _kept(docs, lambda texts: score_toxicity(texts, model), F.col("predicted") == 0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +51,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Drops texts without letters, and those unlike every language's profile.
     """
-    found = identify_language(docs, language_profiles(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    profiles = language_profiles(docs)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return _kept(docs, lambda texts: identify_language(texts, profiles), known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words stay. Rows with equal doc_id and text are one document.
     """
-    found = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), "component", "text_key")
+    found = near_duplicates(docs.select("doc_id", "text")).where("kept").select(F.col("doc_id").alias("id"), "component", "text_key")
     # Several rows of a group can have its smallest doc_id.
     one = found.where("component is not null").groupBy("id", "component").agg(F.min("text_key").alias("text_key"))
     stay = one.select("id", "text_key").unionByName(found.where("component is null").select("id", "text_key"))
@@ -61,12 +77,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    marked = mark_contaminated(docs, benchmark.where(words >= PASSAGE_WORDS), window=PASSAGE_WORDS)
-    return marked.where("n_hit = 0").select(docs.columns)
+    passages = benchmark.where(words >= PASSAGE_WORDS)
+    return _kept(docs, lambda texts: mark_contaminated(texts, passages, window=PASSAGE_WORDS), F.col("n_hit") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in sequences of 1,024 ids, one row per piece with its ids."""
+    """All documents in sequences of 1,024 ids, one row per piece with its ids.
+
+    NULL and empty texts are the end id alone. Repeated rows are packed as often as they come.
+    """
     return pack(docs, byte_bpe_vocabulary())
 
 
