@@ -33,9 +33,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = [known.where(F.col("label") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     # At most 2 * per_class rows go to every task, so the texts stay where they are.
-    sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
-    text = F.coalesce("text", F.lit(""))
-    return sample.select("label", text.alias("text"), lang.alias("lang"), order[0].alias("order"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
+    # Of several texts under one id, the least counts, so that every run learns the same.
+    texts = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").groupBy("doc_id", "label")
+    return texts.agg(F.min(F.struct("text", "lang")).alias("least")).select("label", "least.*", order[0].alias("order"))
 
 
 def _known(labels: DataFrame, label: str) -> DataFrame:

@@ -20,8 +20,8 @@ BUCKETS, DIMENSIONS = 1 << 16, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
 #: Besides its own, a word has the embeddings of its first so many bytes: inflected forms share them.
 PREFIXES = (3, 4, 5, 6)
-#: Languages with fewer labelled documents of either class take the common threshold.
-LEAST_FOR_THRESHOLD = 20
+#: The common threshold counts for a language's own as so many labelled documents of either class do.
+COMMON_WEIGHT = 20
 
 
 @dataclass
@@ -54,8 +54,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     model.thresholds = np.full(len(model.letters), model.threshold)
     for k in range(len(model.letters)):
         own = counts.filter(pc.equal(counts["group"], k))
-        if min(sum(own["zeros"].to_pylist()), sum(own["ones"].to_pylist())) >= LEAST_FOR_THRESHOLD:
-            model.thresholds[k] = cut_between(own)
+        # The fewer examples a language has, the more the common threshold counts for it.
+        examples = min(sum(own["zeros"].to_pylist()), sum(own["ones"].to_pylist()))
+        if examples:
+            share = examples / (examples + COMMON_WEIGHT)
+            model.thresholds[k] = share * cut_between(own) + (1 - share) * model.threshold
     return model
 
 
