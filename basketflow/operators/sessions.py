@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from basketflow.schema import BUY, CART, CLICK, FAVOURITE
 
 
-def user_sessions(log: DataFrame, gap_s: int = 1800) -> DataFrame:
-    """One row per visit of the coded action log, whose rows without a time are left out.
+def with_session_start(log: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """The timed rows of the coded action log with ``session_start``, the time their visit began.
 
     A visit starts at a user's first row and at every row more than ``gap_s`` seconds after the
     row before it. Rows are ordered within each hour of each user, so that a very active user is
@@ -38,11 +38,17 @@ def user_sessions(log: DataFrame, gap_s: int = 1800) -> DataFrame:
     )
 
     same_slot = rows.user_id.eqNullSafe(open_visit._user) & (rows._slot == open_visit._user_slot)
+    started = rows.join(open_visit, same_slot).withColumn("session_start", F.coalesce("_start", "_carried"))
+    return started.select(*log.columns, "session_start")
+
+
+def user_sessions(log: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """One row per visit of the coded action log: see :func:`with_session_start`."""
     return (
-        rows.join(open_visit, same_slot)
-        .groupBy("user_id", F.coalesce("_start", "_carried").alias("session_start"))
+        with_session_start(log, gap_s)
+        .groupBy("user_id", "session_start")
         .agg(
-            F.max(time).alias("session_end"),
+            F.max("epoch_s").alias("session_end"),
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("item_id").alias("items"),
             *[

@@ -22,7 +22,7 @@ from basketflow.workspace import run_folder
 CODED_COLUMNS = ["user_id", "item_id", "item_category", "behavior_type", "epoch_s", "date", "hour"]
 
 
-def _start(writer, checkpoint: str, available_now: bool = True, path: str | None = None) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool = True, path: str | None = None) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start(path) if path else w.start()
@@ -43,7 +43,7 @@ def ingest_actions_stream(spark: SparkSession, source: str, dest: str, checkpoin
     The file sink's commit log makes each batch land exactly once across restarts."""
     coded = prepare_action_log(file_stream(spark, source, ACTION_LOG_SCHEMA, max_files_per_trigger=max_files_per_trigger), tz)
     writer = coded.writeStream.format("parquet").partitionBy("date").outputMode("append")
-    return _start(writer, checkpoint, available_now, dest)
+    return start_stream(writer, checkpoint, available_now, dest)
 
 
 def ingest_lines_stream(spark: SparkSession, source: str, dest: str, checkpoint: str,
@@ -52,7 +52,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, dest: str, checkpoint:
     quarantine partition with their text, exactly once across restarts."""
     lines = file_stream(spark, source, "line string", max_files_per_trigger=max_files_per_trigger)
     writer = landing_rows(lines).writeStream.format("parquet").partitionBy("quality").outputMode("append")
-    return _start(writer, checkpoint, available_now, dest)
+    return start_stream(writer, checkpoint, available_now, dest)
 
 
 def stream_ingest_action_log(spark, data_dir):
@@ -90,7 +90,7 @@ def daily_pv_uv_stream(spark: SparkSession, source: str, root: str, max_files_pe
         views.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("pv")), batch_id)
         visits.write(df.select("date", "user_id").distinct(), batch_id)
 
-    return _start(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
+    return start_stream(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
 
 
 def read_daily_pv_uv(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def hourly_behavior_stream(spark: SparkSession, source: str, root: str, max_file
         ).select(F.col("window.start").alias("window_start"), "behavior_type", "events")
         increments.write(counts, batch_id)
 
-    return _start(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
+    return start_stream(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
 
 
 def read_hourly_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +155,7 @@ def user_latest_activity_stream(spark: SparkSession, source: str, root: str, max
     )
     table = KeyedDeltaTable(spark, f"{root}/users", ["user_id"])
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
-    return _start(writer, f"{root}/checkpoint", available_now)
+    return start_stream(writer, f"{root}/checkpoint", available_now)
 
 
 def read_user_latest_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -79,10 +79,13 @@ class KeyedDeltaTable:
         self.root = root.rstrip("/")
         self.keys = keys
 
+    def exists(self) -> bool:
+        return _exists(self.spark, f"{self.root}/deltas")
+
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         write_columnar(changed, f"{self.root}/deltas/batch={batch_id:012d}")
 
-    def _latest_snapshot(self) -> int | None:
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots")
@@ -95,12 +98,14 @@ class KeyedDeltaTable:
             if st.getPath().getName().startswith("upto=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE_MARKER))
         ]
-        return max(done) if done else None
+        return max((upto for upto in done if before is None or upto < before), default=None)
 
-    def _versions(self, columns: list[str]) -> DataFrame:
+    def _versions(self, columns: list[str], before: int | None) -> DataFrame:
         values = [c for c in columns if c not in self.keys]
         deltas = read_columnar(self.spark, f"{self.root}/deltas")
-        upto = self._latest_snapshot()
+        if before is not None:
+            deltas = deltas.where(F.col("batch") < before)
+        upto = self._latest_snapshot(before)
         if upto is None:
             return deltas.select(*self.keys, *values, F.col("batch").cast("long"))
         snap = read_columnar(self.spark, f"{self.root}/snapshots/upto={upto:012d}")
@@ -109,20 +114,23 @@ class KeyedDeltaTable:
             newer.select(*self.keys, *values, F.col("batch").cast("long"))
         )
 
-    def read(self, columns: list[str]) -> DataFrame:
+    def read(self, columns: list[str], before: int | None = None) -> DataFrame:
+        """The table as of the newest batch, or as it was before batch ``before``."""
         values = [c for c in columns if c not in self.keys]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-        return self._versions(columns).groupBy(*self.keys).agg(newest.alias("_row")).select(
+        return self._versions(columns, before).groupBy(*self.keys).agg(newest.alias("_row")).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
 
-    def compact(self, columns: list[str]) -> None:
-        """Stores the current table as a snapshot covering every batch written so far."""
+    def compact(self, columns: list[str], before: int | None = None) -> None:
+        """Stores the table as a snapshot covering every batch written so far, or those before ``before``."""
         deltas = read_columnar(self.spark, f"{self.root}/deltas")
+        if before is not None:
+            deltas = deltas.where(F.col("batch") < before)
         upto = deltas.agg(F.max("batch")).first()[0]
         if upto is None:
             return
-        current = self.read(columns)
+        current = self.read(columns, before)
         path = f"{self.root}/snapshots/upto={int(upto):012d}"
         write_columnar(current, path)
         mark_complete(self.spark, path)

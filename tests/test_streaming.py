@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators.prepare import prepare_action_log
+from basketflow.operators.sessions import user_sessions
 from basketflow.plans.ingest import landing_rows, quarantine, typed_log
 from basketflow.sources.tables import load_table
 from basketflow.streaming import jobs as ST
+from basketflow.streaming import visits
 from basketflow.streaming.upsert import PairCountTable, upsert_pair_counts_daily
 from basketflow.workspace import storage_root
 
@@ -140,3 +142,29 @@ def test_stored_pair_table_has_one_row_per_pair(spark, sf001):
     (snapshot,) = glob.glob(f"{storage_root(spark)}/basketflow/pair_counts-*/snapshots/*/pairs")[-1:]
     stored = spark.read.parquet(snapshot)
     assert stored.count() == stored.select("user_id", "item_id").distinct().count() > 0
+
+
+def test_visits_follow_late_rows_restarts_and_repeated_batches(spark, actions, monkeypatch):
+    monkeypatch.setattr(visits, "FOLD_AFTER", 3)
+    expected = user_sessions(prepare_action_log(actions))
+    root = tempfile.mkdtemp(prefix="stream-")
+    _feed_and_restart(spark, actions, lambda src: [visits.user_sessions_stream(spark, src, root, max_files_per_trigger=4)])
+    _same(visits.VisitTable(spark, f"{root}/visits").read(), expected)
+
+    # Batches by hash, each given twice, as after a stop before the stream noted that it was done.
+    table = visits.VisitTable(spark, tempfile.mkdtemp(prefix="visits-"))
+    for number, part in enumerate(_arrivals(actions)):
+        for _ in range(2):
+            table.update(prepare_action_log(part).where("epoch_s is not null"), number)
+    _same(table.read(), expected)
+
+
+def test_a_late_row_joins_two_visits(spark):
+    table = visits.VisitTable(spark, tempfile.mkdtemp(prefix="visits-"))
+    schema = "user_id long, item_id long, behavior_type int, epoch_s long"
+    batches = [[(1, 7, 1, 0), (1, 7, 4, 3000), (1, 8, 1, 9000)], [(2, 7, 1, 5)], [(1, 9, 3, 1500)], [(1, 9, 3, -1800)]]
+    for number, rows in enumerate(batches):
+        table.update(spark.createDataFrame(rows, schema), number)
+    assert sorted(map(tuple, table.read().collect())) == [
+        (1, -1800, 3000, 4, 2, 1, 0, 2, 1), (1, 9000, 9000, 1, 1, 1, 0, 0, 0), (2, 5, 5, 1, 1, 1, 0, 0, 0),
+    ]
