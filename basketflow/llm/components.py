@@ -16,8 +16,9 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
     """(node, root) for every node of ``links`` (a long, b long): the smallest node it reaches.
 
     Alternates two contractions until nothing changes: every node passes its larger neighbours
-    to its smallest one, then its smaller ones. Each is an aggregate and a join, so a node with
-    very many links is spread over tasks; the number of turns grows with the logarithm of the
+    to its smallest one, then its smaller ones. Each is an aggregate and a join. The aggregates are
+    stored before they are joined, since only then can Spark deal the links of one node to several
+    tasks. The number of turns grows with the logarithm of the
     longest path. Every turn is stored in ``folder``. Self-links and repeated links are harmless.
     """
     edges = stored(
@@ -29,8 +30,10 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
         turn += 1
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = stored(least, f"{folder}/least-{turn}")
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = stored(larger, f"{folder}/larger-{turn}")
+        smallest = stored(larger.groupBy("u").agg(F.min("v").alias("m")), f"{folder}/smallest-{turn}")
         smaller = larger.join(smallest, "u")
         edges = stored(
             smaller.select("u", F.col("m").alias("v"))
