@@ -53,6 +53,10 @@ class Codec:
         """The ids of one pre-token of any length."""
         return self._whole.encode_to_numpy(pre_token)
 
+    def size(self, pre_token: str) -> int:
+        """The number of ids of one pre-token of any length."""
+        return len(self._whole.encode_ordinary(pre_token))
+
     def _parts(self, text: str) -> Iterator[np.ndarray]:
         at = 0
         while at < len(text):

@@ -53,7 +53,7 @@ class _PieceCounts(dict):
         self._encoder = encoder
 
     def __missing__(self, pre_token: str) -> int:
-        count = len(self._encoder.merge(pre_token))
+        count = self._encoder.size(pre_token)
         if len(self) < KEPT_PRE_TOKENS and len(pre_token) <= KEPT_LENGTH:
             self[pre_token] = count
         return count
