@@ -18,8 +18,8 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
     Alternates two contractions until nothing changes: every node passes its larger neighbours
     to its smallest one, then its smaller ones. Each is an aggregate and a join. The aggregates are
     stored before they are joined, since only then can Spark deal the links of one node to several
-    tasks. The number of turns grows with the logarithm of the
-    longest path. Every turn is stored in ``folder``. Self-links and repeated links are harmless.
+    tasks. The number of turns grows with the logarithm of the longest path. Every turn is stored in
+    ``folder``. Self-links and repeated links are harmless.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
