@@ -7,6 +7,9 @@ Because a roll-up of facts has the same columns as the facts, a roll-up to the f
 (user, item, category) can be rolled up again to every coarser key: the training matrix
 aggregates history once and derives the user, item, pair and category blocks from that.
 
+The user, item, pair and category blocks take further keys in ``by``, for facts that hold
+several histories side by side (one for each day, say).
+
 Two ways of counting are kept apart: a *null-count* is NULL when nothing matches, a
 *zero-count* is 0. Every ratio is NULL on a NULL or zero divisor.
 """
@@ -14,7 +17,7 @@ Two ways of counting are kept apart: a *null-count* is NULL when nothing matches
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,11 +73,11 @@ def _t(k: int) -> str:
 _CODE_BITS = 3
 
 
-def event_facts(hist: DataFrame) -> DataFrame:
-    """Per history row: key columns, n1..n4 (1 when the row has that code, else 0),
+def event_facts(hist: DataFrame, *others: str) -> DataFrame:
+    """Per history row: key columns and ``others``, n1..n4 (1 when the row has that code, else 0),
     t1..t4 (its epoch_s under its own code) and ``newest`` (epoch_s and code packed)."""
     b, e = F.col("behavior_type"), F.col("epoch_s")
-    cols = [F.col(c) for c in FACT_KEYS]
+    cols = [F.col(c) for c in (*FACT_KEYS, *others)]
     for k in CODES:
         cols.append((b == k).cast("long").alias(_n(k)))
     for k in CODES:
@@ -111,16 +114,16 @@ def _null_count(k: int):
 # --- user features (f1 to f4) -----------------------------------------------------------
 
 
-def user_block(facts: DataFrame, sentinel: int = MISSING_TIME_SENTINEL) -> DataFrame:
+def user_block(facts: DataFrame, sentinel: int = MISSING_TIME_SENTINEL, by: Sequence[str] = ()) -> DataFrame:
     """f1 latest time per behaviour (the sentinel when none), f2 null-counts, f3 click
     ratios and f4 count statistics, one row per user.
 
     f4's mean and deviation are taken over the single f2 row of each user, so the mean
     equals the count and the sample deviation is NULL.
     """
-    u = rollup(facts, ["user_id"])
+    u = rollup(facts, [*by, "user_id"])
     counts = [_null_count(k) for k in CODES]
-    cols = [F.col("user_id")]
+    cols = [F.col(c) for c in (*by, "user_id")]
     cols += [F.coalesce(F.col(_t(k)), F.lit(sentinel)).cast("long").alias(n) for k, n in zip(CODES, F1)]
     cols += [c.alias(n) for c, n in zip(counts, F2)]
     cols += [ratio(counts[0], counts[i]).alias(n) for i, n in zip((1, 2, 3), F3)]
@@ -144,10 +147,10 @@ def user_conversion(facts: DataFrame) -> DataFrame:
 # --- item features (f5 to f7) and category features (f10, f11) -------------------------
 
 
-def item_category_block(facts: DataFrame) -> DataFrame:
+def item_category_block(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """f5 zero-counts and f6 buy conversion per (item, category)."""
-    ic = rollup(facts, ["item_id", "item_category"])
-    out = ic.select("item_id", "item_category", *[F.col(_n(k)).alias(n) for k, n in zip(CODES, F5)])
+    ic = rollup(facts, [*by, "item_id", "item_category"])
+    out = ic.select(*by, "item_id", "item_category", *[F.col(_n(k)).alias(n) for k, n in zip(CODES, F5)])
     buy = F.col(F5[3])
     return out.withColumns(
         {F6[0]: ratio(buy, F5[0]), F6[1]: ratio(buy, F5[1]), F6[2]: ratio(buy, F5[2])}
@@ -162,10 +165,10 @@ def item_stats(item_categories: DataFrame) -> DataFrame:
     return item_categories.groupBy("item_id").agg(*aggs).select("item_id", *F7)
 
 
-def category_block(facts: DataFrame) -> DataFrame:
+def category_block(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """f10 null-counts and f11 click ratios per category (NULL is a category of its own)."""
-    c = rollup(facts, ["item_category"])
-    out = c.select("item_category", *[_null_count(k).alias(n) for k, n in zip(CODES, F10)])
+    c = rollup(facts, [*by, "item_category"])
+    out = c.select(*by, "item_category", *[_null_count(k).alias(n) for k, n in zip(CODES, F10)])
     click = F.col(F10[0])
     return out.withColumns(
         {F11[0]: ratio(click, F10[1]), F11[1]: ratio(click, F10[2]), F11[2]: ratio(click, F10[3])}
@@ -184,12 +187,12 @@ def item_category_share(item_categories: DataFrame, categories: DataFrame) -> Da
 # --- pair features (f8, f9, f12) ---------------------------------------------------------
 
 
-def pair_block(facts: DataFrame) -> DataFrame:
+def pair_block(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """f8: the time of the pair's newest event in the column of its behaviour (ties go to the
     higher code; all NULL when that code is 0); f9: null-counts per behaviour."""
-    p = rollup(facts, ["user_id", "item_id"])
+    p = rollup(facts, [*by, "user_id", "item_id"])
     code, time = newest_code(), newest_time()
-    cols = [F.col("user_id"), F.col("item_id")]
+    cols = [F.col(c) for c in (*by, "user_id", "item_id")]
     cols += [F.when(code == k, time).alias(n) for k, n in zip(CODES, F8)]
     cols += [_null_count(k).alias(n) for k, n in zip(CODES, F9)]
     return p.select(*cols)

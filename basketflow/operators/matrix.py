@@ -12,6 +12,7 @@ listed under several categories multiplies the label rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,15 @@ from basketflow.schema import (
 )
 
 
-def item_block(base: DataFrame) -> DataFrame:
+def item_block(base: DataFrame, categories: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per item: f7 statistics over its category rows, plus the f5, f6, f10, f11 and f18
-    values of its smallest category (a NULL category only when the item has no other)."""
-    item_cats = item_category_block(base)
-    cats = category_block(base)
-    rows = item_cats.join(cats, "item_category", "left").withColumns(
+    values of its smallest category (a NULL category only when the item has no other).
+
+    The facts of whole categories are those of ``base``, unless it holds some items only and
+    ``categories`` are given."""
+    item_cats = item_category_block(base, by)
+    cats = category_block(base if categories is None else categories, by)
+    rows = item_cats.join(cats, [*by, "item_category"], "left").withColumns(
         {n: ratio(i, c) for i, c, n in zip(F5, F10, F18)}
     )
     carried = ["item_category", *F5, *F6, *F10, *F11, *F18]
@@ -55,8 +59,8 @@ def item_block(base: DataFrame) -> DataFrame:
     stats = []
     for w, c in zip(ITEM_WORDS, F5):
         stats += [F.avg(c).alias(f"avg_{w}_cnt"), F.stddev_samp(c).alias(f"std_{w}_cnt")]
-    out = rows.groupBy("item_id").agg(pick.alias("_pick"), *stats)
-    return out.select("item_id", *[F.col(f"_pick.{c}").alias(c) for c in carried], *F7)
+    out = rows.groupBy(*by, "item_id").agg(pick.alias("_pick"), *stats)
+    return out.select(*by, "item_id", *[F.col(f"_pick.{c}").alias(c) for c in carried], *F7)
 
 
 def _filled(e):
@@ -75,13 +79,19 @@ def assemble_matrix(
     item_id, label) and derives the 73 features. ``keep(df, name)`` may store the user and item
     blocks and return the stored tables: only joins with those can be split for a dominant user
     or item."""
-    pairs = pair_block(base)
     users = keep(user_block(base, sentinel), "users")
     items = keep(item_block(base), "items")
+    return join_blocks(labels, pair_block(base), users, items, divisor)
+
+
+def join_blocks(
+    labels: DataFrame, pairs: DataFrame, users: DataFrame, items: DataFrame, divisor: float = 1000.0, by: Sequence[str] = ()
+) -> DataFrame:
+    """The matrix rows of ``labels`` from the blocks of their pairs, users and items, all joined on ``by`` too."""
     joined = (
-        labels.join(pairs, ["user_id", "item_id"], "left")
-        .join(users, "user_id", "left")
-        .join(items, "item_id", "left")
+        labels.join(pairs, [*by, "user_id", "item_id"], "left")
+        .join(users, [*by, "user_id"], "left")
+        .join(items, [*by, "item_id"], "left")
     )
     # One projection derives the cross features (from times still in seconds), rescales
     # the latest-time columns, and casts and fills every feature.
@@ -94,6 +104,7 @@ def assemble_matrix(
             e = e / F.lit(float(divisor))
         features.append(_filled(e).alias(c))
     return joined.select(
+        *by,
         F.col("user_id").cast("long"),
         F.col("item_id").cast("long"),
         F.col("item_category").cast("long"),

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import features as FT
+from basketflow.operators.as_of import daily_facts, features_as_of, labels_of_days
 from basketflow.operators.matrix import feature_matrix, label_balance
 from basketflow.operators.prepare import dedupe_item_catalog, history_slice, purchase_labels
 from basketflow.plans.inputs import coded_actions, next_day
@@ -297,5 +298,25 @@ def build_feature_matrix(spark, data_dir):
     return stored_matrix(spark, data_dir)
 
 
+def feature_matrix_by_day(
+    spark: SparkSession, data_dir: str, first_day: str | dt.date = "2017-11-29", last_day: str | dt.date = TARGET_DAY
+) -> DataFrame:
+    """The training matrices of all days from ``first_day`` to ``last_day``, with their date.
+
+    Models that must hold on any day learn from several. The log is read and aggregated once,
+    however many days there are; each row knows only what happened before its date.
+    """
+    root, first, last = run_folder(spark, "matrix_by_day"), _as_day(first_day), _as_day(last_day)
+    keep = stored_under(root)
+    facts = keep(daily_facts(coded_actions(spark, data_dir, until=next_day(last))), "facts")
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    examples = keep(labels_of_days(facts, days), "examples")
+    return keep(features_as_of(facts, examples, keep=keep), "matrix")
+
+
+def _as_day(day: str | dt.date) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+
+
 def label_balance_job(spark, data_dir):
     return label_balance(stored_matrix(spark, data_dir))
