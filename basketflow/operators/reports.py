@@ -20,16 +20,29 @@ from basketflow.schema import BUY, CART, CLICK, FAVOURITE
 PLACEHOLDER_DATE = "1970-01-01"
 
 
-def daily_pv(log: DataFrame) -> DataFrame:
-    return log.groupBy("date").agg(F.count(F.lit(1)).alias("pv")).orderBy("date")
+def activity(log: DataFrame) -> DataFrame:
+    """The log counted per date, hour, user and behaviour: all that most reports need, in far fewer rows.
+
+    Reports over it take its count column as ``events``.
+    """
+    return log.groupBy("date", "hour", "user_id", "behavior_type").agg(F.count(F.lit(1)).alias("events"))
+
+
+def _views(events: str | None):
+    """The number of events: of rows, or the sum of a column that counts them."""
+    return F.sum(events).cast("long") if events else F.count(F.lit(1))
+
+
+def daily_pv(log: DataFrame, events: str | None = None) -> DataFrame:
+    return log.groupBy("date").agg(_views(events).alias("pv")).orderBy("date")
 
 
 def daily_uv(log: DataFrame) -> DataFrame:
     return log.groupBy("date").agg(F.count_distinct("user_id").alias("uv")).orderBy("date")
 
 
-def hourly_pv(log: DataFrame) -> DataFrame:
-    return log.groupBy("hour").agg(F.count(F.lit(1)).alias("pv")).orderBy("hour")
+def hourly_pv(log: DataFrame, events: str | None = None) -> DataFrame:
+    return log.groupBy("hour").agg(_views(events).alias("pv")).orderBy("hour")
 
 
 def hourly_uv(log: DataFrame) -> DataFrame:
@@ -43,10 +56,10 @@ def distinct_on_day(log: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
-def behavior_hourly_pv(log: DataFrame) -> DataFrame:
+def behavior_hourly_pv(log: DataFrame, events: str | None = None) -> DataFrame:
     return (
         log.groupBy("behavior_type", "hour")
-        .agg(F.count(F.lit(1)).alias("pv"))
+        .agg(_views(events).alias("pv"))
         .orderBy("behavior_type", "hour")
     )
 
@@ -60,20 +73,20 @@ def behavior_totals(behavior_hourly: DataFrame) -> DataFrame:
     )
 
 
-def behavior_totals_on_day(log: DataFrame, day: str | dt.date) -> DataFrame:
+def behavior_totals_on_day(log: DataFrame, day: str | dt.date, events: str | None = None) -> DataFrame:
     """Events per behaviour on one day (``clicks`` counts every behaviour)."""
     return (
         day_slice(log, day)
         .groupBy("behavior_type")
-        .agg(F.count(F.lit(1)).alias("clicks"))
+        .agg(_views(events).alias("clicks"))
         .orderBy("behavior_type")
     )
 
 
-def user_daily_behavior(log: DataFrame) -> DataFrame:
+def user_daily_behavior(log: DataFrame, events: str | None = None) -> DataFrame:
     return (
         log.groupBy("date", "user_id", "behavior_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_views(events).alias("count"))
         .orderBy("user_id", "date", "behavior_type")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import reports as R
 from basketflow.plans.inputs import hourly_log
-from basketflow.sources.writers import read_report_csv, write_report_csv
+from basketflow.sources.writers import read_columnar, read_report_csv, write_columnar, write_report_csv
 from basketflow.workspace import run_folder
 
 SALE_DAY = "2014-12-12"
@@ -73,6 +73,7 @@ class ReportSuite:
         self.sale_day = sale_day
         self.last_day = last_day
         self._stored: set[str] = set()
+        self._activity: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,17 +99,17 @@ class ReportSuite:
         return read_report_csv(self.spark, self.path(name), REPORT_SCHEMAS[name])
 
     def run(self, name: str) -> DataFrame:
-        log = self.log
+        log, events = (self._activity, "events") if self._activity else (self.log, None)
         builders = {
-            "daily_pv": lambda: R.daily_pv(log),
+            "daily_pv": lambda: R.daily_pv(log, events),
             "daily_uv": lambda: R.daily_uv(log),
-            "hourly_pv": lambda: R.hourly_pv(log),
+            "hourly_pv": lambda: R.hourly_pv(log, events),
             "hourly_uv": lambda: R.hourly_uv(log),
-            "distinct_on_day": lambda: R.distinct_on_day(log, self.last_day),
-            "behavior_hourly_pv": lambda: R.behavior_hourly_pv(log),
+            "distinct_on_day": lambda: R.distinct_on_day(self.log, self.last_day),
+            "behavior_hourly_pv": lambda: R.behavior_hourly_pv(log, events),
             "behavior_totals": lambda: R.behavior_totals(self._input("behavior_hourly_pv")),
-            "behavior_totals_on_day": lambda: R.behavior_totals_on_day(log, self.sale_day),
-            "user_daily_behavior": lambda: R.user_daily_behavior(log),
+            "behavior_totals_on_day": lambda: R.behavior_totals_on_day(log, self.sale_day, events),
+            "user_daily_behavior": lambda: R.user_daily_behavior(log, events),
             "user_daily_buys": lambda: R.user_daily_buys(self._input("user_daily_behavior")),
             "daily_buys": lambda: R.daily_buys(self._input("user_daily_buys")),
             "user_buy_ranking": lambda: R.user_buy_ranking(self._input("user_daily_buys")),
@@ -118,7 +119,13 @@ class ReportSuite:
         return self._write(name, builders[name]())
 
     def run_all(self) -> DataFrame:
-        """Every report; returns one row per report with its row count and folder."""
+        """Every report; returns one row per report with its row count and folder.
+
+        The log is read twice: once for the counts that most reports are made from, which are
+        stored, and once for the items of the last day.
+        """
+        write_columnar(R.activity(self.log), self.path("activity"))
+        self._activity = read_columnar(self.spark, self.path("activity"))
         rows = []
         for name in REPORT_SCHEMAS:
             if name not in self._stored:

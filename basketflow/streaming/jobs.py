@@ -84,7 +84,7 @@ def daily_pv_uv_stream(spark: SparkSession, source: str, root: str, max_files_pe
     the second, so rows that arrive arbitrarily late still count.
     """
     coded = _coded_stream(spark, source, max_files_per_trigger).where(F.col("epoch_s").isNotNull())
-    views, visits = IncrementLog(spark, f"{root}/pv"), IncrementLog(spark, f"{root}/visits")
+    views, visits = _views(spark, root), _visitors(spark, root)
 
     def batch(df, batch_id):
         views.write(df.groupBy("date").agg(F.count(F.lit(1)).alias("pv")), batch_id)
@@ -93,10 +93,17 @@ def daily_pv_uv_stream(spark: SparkSession, source: str, root: str, max_files_pe
     return start_stream(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
 
 
+def _views(spark: SparkSession, root: str) -> IncrementLog:
+    return IncrementLog(spark, f"{root}/pv", ["date"], ["pv"], "date date, pv bigint")
+
+
+def _visitors(spark: SparkSession, root: str) -> IncrementLog:
+    return IncrementLog(spark, f"{root}/visits", ["date", "user_id"], [], "date date, user_id bigint")
+
+
 def read_daily_pv_uv(spark: SparkSession, root: str) -> DataFrame:
-    pv = IncrementLog(spark, f"{root}/pv").read(["date"], ["pv"], "date date, pv bigint")
-    visits = IncrementLog(spark, f"{root}/visits").rows("date date, user_id bigint")
-    uv = visits.select("date", "user_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("uv"))
+    pv = _views(spark, root).read()
+    uv = _visitors(spark, root).read().groupBy("date").agg(F.count(F.lit(1)).alias("uv"))
     return pv.join(uv, "date").select("date", "pv", "uv").orderBy("date")
 
 
@@ -112,7 +119,7 @@ def hourly_behavior_stream(spark: SparkSession, source: str, root: str, max_file
     are written as an increment, so late rows add to their window whenever they arrive and
     the stream keeps no state."""
     coded = _coded_stream(spark, source, max_files_per_trigger).where(F.col("epoch_s").isNotNull())
-    increments = IncrementLog(spark, f"{root}/result")
+    increments = _hourly_counts(spark, root)
 
     def batch(df, batch_id):
         counts = df.groupBy(F.window(F.timestamp_seconds("epoch_s"), "1 hour"), "behavior_type").agg(
@@ -123,10 +130,13 @@ def hourly_behavior_stream(spark: SparkSession, source: str, root: str, max_file
     return start_stream(coded.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
 
 
+def _hourly_counts(spark: SparkSession, root: str) -> IncrementLog:
+    schema = "window_start timestamp, behavior_type int, events bigint"
+    return IncrementLog(spark, f"{root}/result", ["window_start", "behavior_type"], ["events"], schema)
+
+
 def read_hourly_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
-    return IncrementLog(spark, f"{root}/result").read(
-        ["window_start", "behavior_type"], ["events"], "window_start timestamp, behavior_type int, events bigint"
-    ).orderBy("window_start", "behavior_type")
+    return _hourly_counts(spark, root).read().orderBy("window_start", "behavior_type")
 
 
 def stream_hourly_behavior_counts(spark, data_dir):
@@ -154,7 +164,12 @@ def user_latest_activity_stream(spark: SparkSession, source: str, root: str, max
         F.count(F.lit(1)).alias("events"),
     )
     table = KeyedDeltaTable(spark, f"{root}/users", ["user_id"])
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid))
+
+    def batch(df, batch_id):
+        table.fold(USER_ACTIVITY_COLUMNS, batch_id)
+        table.upsert(df, batch_id)
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(batch)
     return start_stream(writer, f"{root}/checkpoint", available_now)
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketflow.sources.writers import COMPLETE_MARKER, mark_complete, read_columnar, write_columnar
+from basketflow.sources.writers import COMPLETE_MARKER, is_complete, mark_complete, read_columnar, write_columnar
+
+#: Batches after which stored changes are folded into one table.
+FOLD_AFTER = 20
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -31,33 +34,6 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType | str, fmt:
     return reader.load(path)
 
 
-class IncrementLog:
-    """Per-batch increments of additive counts, one folder per micro-batch id.
-
-    A replayed batch overwrites its own folder, so nothing is counted twice; a read sums the
-    increments per key. Counting this way needs no streaming state, and late rows simply add
-    to their key in the batch they arrive in.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, increments: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/batch={batch_id:012d}"
-        write_columnar(increments, path)
-        mark_complete(self.spark, path)
-
-    def read(self, keys: list[str], counts: list[str], schema: str) -> DataFrame:
-        return self.rows(schema).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
-
-    def rows(self, schema: str) -> DataFrame:
-        """The stored rows of all batches, without summing them."""
-        if not _exists(self.spark, self.root):
-            return self.spark.createDataFrame([], schema)
-        return read_columnar(self.spark, self.root)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,6 +61,12 @@ class KeyedDeltaTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         write_columnar(changed, f"{self.root}/deltas/batch={batch_id:012d}")
 
+    def fold(self, columns: list[str], batch_id: int) -> None:
+        """Compacts the batches before ``batch_id``, once every FOLD_AFTER batches, so that reads stay short
+        however long a stream runs. Those batches are final: only the last one can be repeated."""
+        if batch_id and batch_id % FOLD_AFTER == 0:
+            self.compact(columns, before=batch_id)
+
     def _latest_snapshot(self, before: int | None = None) -> int | None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -130,7 +112,34 @@ class KeyedDeltaTable:
         upto = deltas.agg(F.max("batch")).first()[0]
         if upto is None:
             return
-        current = self.read(columns, before)
         path = f"{self.root}/snapshots/upto={int(upto):012d}"
-        write_columnar(current, path)
+        if is_complete(self.spark, path):  # stored before a restart
+            return
+        write_columnar(self.read(columns, before), path)
         mark_complete(self.spark, path)
+
+
+class IncrementLog(KeyedDeltaTable):
+    """Additive counts per key, stored as one increment per micro-batch and added up on read.
+
+    Counting this way needs no streaming state, and late rows simply add to their key in the batch
+    they arrive in. Without counts, the log holds the distinct keys.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], counts: list[str], schema: str):
+        super().__init__(spark, root, keys)
+        self.counts = counts
+        self.schema = schema
+
+    def write(self, increments: DataFrame, batch_id: int) -> None:
+        self.fold([*self.keys, *self.counts], batch_id)
+        self.upsert(increments, batch_id)
+
+    def read(self, columns: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """The sums of all batches, or of those before batch ``before``."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._versions([*self.keys, *self.counts], before).drop("batch")
+        if not self.counts:
+            return rows.distinct()
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in self.counts])

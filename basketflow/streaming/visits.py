@@ -18,8 +18,6 @@ COUNTS = {"clicks": CLICK, "favourites": FAVOURITE, "carts": CART, "buys": BUY}
 KEYS = ["user_id", "session_start", "item_id"]
 COLUMNS = [*KEYS, "session_end", "events", *COUNTS]
 SCHEMA = ", ".join(f"{name} long" for name in COLUMNS)
-#: Batches after which the stored changes are folded into one table.
-FOLD_AFTER = 20
 
 
 class VisitTable:
@@ -37,8 +35,7 @@ class VisitTable:
     def update(self, coded: DataFrame, batch_id: int) -> None:
         """Adds a batch of coded action rows. A repeated batch replaces what it stored before."""
         stored = self._items(batch_id)
-        if batch_id and batch_id % FOLD_AFTER == 0:
-            self._table.compact(COLUMNS, before=batch_id)
+        self._table.fold(COLUMNS, batch_id)
         arrived = with_session_start(coded, self.gap_s).groupBy(*KEYS).agg(
             F.max("epoch_s").alias("session_end"),
             F.count("*").alias("events"),

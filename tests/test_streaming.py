@@ -12,7 +12,7 @@ from basketflow.operators.sessions import user_sessions
 from basketflow.plans.ingest import landing_rows, quarantine, typed_log
 from basketflow.sources.tables import load_table
 from basketflow.streaming import jobs as ST
-from basketflow.streaming import visits
+from basketflow.streaming import sources, visits
 from basketflow.streaming.upsert import PairCountTable, upsert_pair_counts_daily
 from basketflow.workspace import storage_root
 
@@ -64,15 +64,19 @@ def test_ingest_lines_survives_restarts(spark, sf001):
     _same(quarantine(spark, f"{root}/log"), batch.where("quality = 'quarantine'").select("line"))
 
 
-def test_daily_pv_uv_survives_restarts(spark, actions):
+def test_daily_pv_uv_survives_restarts(spark, actions, monkeypatch):
+    monkeypatch.setattr(sources, "FOLD_AFTER", 2)
     root = tempfile.mkdtemp(prefix="stream-")
-    _feed_and_restart(spark, actions, lambda src: [ST.daily_pv_uv_stream(spark, src, root)])
+    _feed_and_restart(spark, actions, lambda src: [ST.daily_pv_uv_stream(spark, src, root, max_files_per_trigger=4)])
+    assert glob.glob(f"{root}/visits/snapshots/*")
     coded = prepare_action_log(actions).where("epoch_s IS NOT NULL")
     expected = coded.groupBy("date").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
     _same(ST.read_daily_pv_uv(spark, root), expected.select("date", "pv", "uv"))
 
 
-def test_hourly_counts_and_user_activity_survive_restarts(spark, actions):
+@pytest.mark.parametrize("fold_after", [2, 20])
+def test_hourly_counts_and_user_activity_survive_restarts(spark, actions, monkeypatch, fold_after):
+    monkeypatch.setattr(sources, "FOLD_AFTER", fold_after)
     root = tempfile.mkdtemp(prefix="stream-")
     _feed_and_restart(spark, actions, lambda src: [
         ST.hourly_behavior_stream(spark, src, f"{root}/hourly"),
@@ -96,6 +100,16 @@ def test_hourly_counts_and_user_activity_survive_restarts(spark, actions):
     _same(table.read(ST.USER_ACTIVITY_COLUMNS), expected)
 
 
+def test_a_batch_repeated_after_folding_counts_once(spark, monkeypatch):
+    """A stream that stopped after it had folded the earlier batches folds and writes again."""
+    monkeypatch.setattr(sources, "FOLD_AFTER", 2)
+    log = sources.IncrementLog(spark, tempfile.mkdtemp(prefix="increments-"), ["k"], ["n"], "k long, n long")
+    assert log.read().collect() == []
+    for number in (0, 1, 2, 2, 3, 4, 4):
+        log.write(spark.createDataFrame([(1, 10**number), (None, 1)], "k long, n long"), number)
+    assert sorted(map(tuple, log.read().collect()), key=str) == [(1, 11111), (None, 5)]
+
+
 def test_pair_merge_is_idempotent_and_order_free(spark, actions):
     coded = prepare_action_log(actions)
     dates = sorted(r[0] for r in coded.where("epoch_s IS NOT NULL").select("date").distinct().collect())
@@ -145,7 +159,7 @@ def test_stored_pair_table_has_one_row_per_pair(spark, sf001):
 
 
 def test_visits_follow_late_rows_restarts_and_repeated_batches(spark, actions, monkeypatch):
-    monkeypatch.setattr(visits, "FOLD_AFTER", 3)
+    monkeypatch.setattr(sources, "FOLD_AFTER", 2)
     expected = user_sessions(prepare_action_log(actions))
     root = tempfile.mkdtemp(prefix="stream-")
     _feed_and_restart(spark, actions, lambda src: [visits.user_sessions_stream(spark, src, root, max_files_per_trigger=4)])
