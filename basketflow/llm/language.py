@@ -19,6 +19,8 @@ PROFILE = 400
 LONGEST = 3
 #: Distinct n-grams that a task counts before it passes the counts on.
 HELD_NGRAMS = 1_000_000
+#: Letters of a long text whose n-grams are counted at a time.
+BLOCK = 1 << 20
 UNKNOWN = "und"
 
 
@@ -88,7 +90,7 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def _nearest(letters: np.ndarray, profiles: Profiles) -> tuple[str, float]:
     if not len(letters) or not profiles.languages:
         return UNKNOWN, 0.0
-    ngrams, counts = np.unique(_ngrams(letters), return_counts=True)
+    ngrams, counts = _counted([letters])
     order = np.argsort(-counts, kind="stable")[:PROFILE]
     ngrams, counts = ngrams[order], counts[order]
     edges = np.flatnonzero(np.diff(counts, prepend=-1, append=-1))
@@ -117,23 +119,40 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own: dict[str, list[np.ndarray]] = {}
             for lang, letters in zip(langs, _letters(texts)):
                 if len(letters):
-                    own.setdefault(lang, []).append(_ngrams(letters))
+                    own.setdefault(lang, []).append(letters)
             for lang, parts in own.items():
-                ngrams, counts = np.unique(np.concatenate(parts), return_counts=True)
-                if lang in held:
-                    both = np.concatenate([held[lang][0], ngrams])
-                    ngrams, place = np.unique(both, return_inverse=True)
-                    counts = np.bincount(place, np.concatenate([held[lang][1], counts])).astype(np.int64)
-                held[lang] = ngrams, counts
+                counted = _counted(parts)
+                held[lang] = _added(held[lang], counted) if lang in held else counted
             if sum(len(n) for n, _ in held.values()) > HELD_NGRAMS:
                 yield from [passed_on(lang) for lang in list(held)]
     yield from [passed_on(lang) for lang in list(held)]
 
 
+def _counted(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the letters of some texts, sorted, and how often each occurs.
+
+    Short texts are counted together, long ones in blocks.
+    """
+    short = [_ngrams(letters) for letters in texts if len(letters) <= BLOCK]
+    found = np.unique(np.concatenate(short), return_counts=True) if short else None
+    for letters in texts:
+        for at in range(0, len(letters), BLOCK) if len(letters) > BLOCK else ():
+            block = _ngrams(letters[at : at + BLOCK + LONGEST - 1], BLOCK)
+            counted = np.unique(block, return_counts=True)
+            found = _added(found, counted) if found else counted
+    return found
+
+
+def _added(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two counts of n-grams in one."""
+    ngrams, place = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
+    return ngrams, np.bincount(place, np.concatenate([one[1], other[1]])).astype(np.int64)
+
+
 @lru_cache
 def _letter_table() -> np.ndarray:
     """For each code point: its lower-case letter, or 1 if it isn't a letter."""
-    table = np.ones(0x110000, np.int64)
+    table = np.ones(0x110000, np.int32)
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     letters = "".join(regex.findall(r"\p{L}+", every))
     table[np.frombuffer(letters.encode("utf-32-le"), np.uint32)] = [ord(c.lower()[0]) for c in letters]
@@ -143,10 +162,13 @@ def _letter_table() -> np.ndarray:
 def _letters(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's letters in lower case, with a 1 at the edges of words; nothing if it has no letter."""
     data, rows = textscan.utf8(texts)
-    begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[rows]
-    mapped = _letter_table()[np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
+    mapped = _mapped(data)
+    if len(rows) == 2:
+        begins = np.array([0, len(mapped)])
+    else:
+        begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[rows]
     for a, b in zip(begins.tolist(), begins[1:].tolist()):
-        own = np.ones(b - a + 2, np.int64)
+        own = np.ones(b - a + 2, np.int32)
         own[1:-1] = mapped[a:b]
         keep = own > 1
         keep[1:] |= keep[:-1].copy()
@@ -155,13 +177,30 @@ def _letters(texts: pa.Array) -> Iterator[np.ndarray]:
         yield own[keep] if first < len(keep) else own[:0]
 
 
-def _ngrams(letters: np.ndarray) -> np.ndarray:
-    """All n-grams of up to LONGEST letters as numbers of 21 bits a letter, but for lone word edges."""
-    parts, grams = [letters[letters > 1]], letters
+def _mapped(data: np.ndarray) -> np.ndarray:
+    """The lower-case letter, or 1, for each character of UTF-8 bytes."""
+    parts, at = [np.empty(0, np.int32)], 0
+    while at < len(data):
+        end = at + textscan.SLICE_BYTES
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        points = data[at:end].tobytes().decode("utf-8").encode("utf-32-le")
+        parts.append(_letter_table()[np.frombuffer(points, np.uint32)])
+        at = end
+    return np.concatenate(parts)
+
+
+def _ngrams(letters: np.ndarray, starts: int | None = None) -> np.ndarray:
+    """All n-grams of up to LONGEST letters as numbers of 21 bits a letter, but for lone word edges.
+
+    With ``starts``, only those that start at one of the first so many places.
+    """
+    letters = letters.astype(np.int64)
+    parts, grams = [letters[:starts][letters[:starts] > 1]], letters
     for n in range(2, LONGEST + 1):
         grams = (grams[:-1] << 21) | letters[n - 1 :]
         inside = np.ones(len(grams), bool)
         for k in range(1, n - 1):
             inside &= letters[k : k + len(grams)] > 1
-        parts.append(grams[inside])
+        parts.append(grams[:starts][inside[:starts]])
     return np.concatenate(parts)

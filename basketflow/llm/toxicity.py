@@ -20,6 +20,8 @@ BUCKETS, DIMENSIONS = 1 << 16, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
 #: Besides its own, a word has the embeddings of its first so many bytes: inflected forms share them.
 PREFIXES = (3, 4, 5, 6)
+#: Words of a long text that the filters pass over at a time.
+BLOCK = 1 << 16
 #: The common threshold counts for a language's own as so many labelled documents of either class do.
 COMMON_WEIGHT = 20
 
@@ -134,7 +136,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _letter_shares(texts: pa.Array) -> np.ndarray:
     """How often each byte of a letter occurs, as shares of each text."""
     data, rows = textscan.utf8(texts)
-    shares = np.stack([np.bincount(data[a:b], minlength=256) for a, b in zip(rows, rows[1:])]).astype(float)
+    shares = np.zeros((len(texts), 256))
+    for k, (a, b) in enumerate(zip(rows, rows[1:])):
+        for at in range(a, b, textscan.SLICE_BYTES):
+            shares[k] += np.bincount(data[at : min(b, at + textscan.SLICE_BYTES)], minlength=256)
     shares[:, :64] = 0
     return shares / np.maximum(1, shares.sum(1, keepdims=True))
 
@@ -174,9 +179,21 @@ def _convolved(model: ToxicityModel, vectors: np.ndarray) -> np.ndarray:
 
 
 def _logits(model: ToxicityModel, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    vectors, starts = _embedded(model, words, rows)
-    highest = np.maximum.reduceat(_convolved(model, vectors), starts[:-1], axis=0)
-    return np.maximum(highest + model.bias, 0) @ model.weights + model.offset
+    return np.maximum(_highest(model, words, rows) + model.bias, 0) @ model.weights + model.offset
+
+
+def _highest(model: ToxicityModel, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Every filter's highest value in each row. A long text, which has a slice of its own, goes in blocks."""
+    if len(rows) > 2 or len(words) <= BLOCK:
+        vectors, starts = _embedded(model, words, rows)
+        return np.maximum.reduceat(_convolved(model, vectors), starts[:-1], axis=0)
+    found = []
+    for at in range(0, len(words), BLOCK):
+        # Filters that start in this block reach into the next one.
+        some = words[at : at + BLOCK + max(WIDTHS) - 1]
+        values = _convolved(model, _embedded(model, some, np.array([0, len(some)]))[0])
+        found.append((values[:BLOCK] if at + BLOCK < len(words) else values).max(0))
+    return np.max(found, 0)[None]
 
 
 def _descend(model: ToxicityModel, ids: list, truth: np.ndarray, epochs: int, rng: np.random.Generator) -> None:

@@ -1,9 +1,13 @@
 """Learned operators: accuracy on documents kept out of the learning, and odd rows."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.llm import jobs
+from basketflow.llm import jobs, language, textscan, toxicity
 from basketflow.llm.language import identify_language, language_profiles
 from basketflow.llm.quality import fit_quality, score_quality
 from basketflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -63,3 +67,29 @@ def test_very_long_texts_rank_their_ngrams_by_frequency(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     short, long = (r.score for r in identify_language(docs, language_profiles(docs)).orderBy("doc_id").collect())
     assert long == pytest.approx(short, abs=1e-3)
+
+
+def test_blocks_of_long_texts_change_nothing(monkeypatch):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("aÉß中😀 .", k=n)) for n in (3, 500, 501, 2000)] + ["中" * 900, " . " * 300]
+    rng = np.random.default_rng(1)
+    model = toxicity.ToxicityModel(
+        rng.normal(size=(toxicity.BUCKETS, toxicity.DIMENSIONS)),
+        {w: rng.normal(size=(w, toxicity.DIMENSIONS, toxicity.FILTERS)) for w in toxicity.WIDTHS},
+        rng.normal(size=24), rng.normal(size=24), 0.5,
+    )
+
+    def results():
+        for text in texts:
+            (_, one), = textscan.slices(pa.array([text]))
+            letters, = language._letters(one)
+            counted = language._counted([letters]) if len(letters) else ((), ())
+            yield toxicity._logits(model, *toxicity._features(one)), toxicity._letter_shares(one), *counted
+
+    whole = list(results())
+    for module in (toxicity, language):
+        monkeypatch.setattr(module, "BLOCK", 7)
+    monkeypatch.setattr(textscan, "SLICE_BYTES", 50)
+    for before, after in zip(whole, results(), strict=True):
+        for a, b in zip(before, after, strict=True):
+            np.testing.assert_allclose(a, b)
