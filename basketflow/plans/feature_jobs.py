@@ -41,9 +41,17 @@ from basketflow.schema import (
     ITEM_WORDS,
 )
 from basketflow.sources.feature_store import FeatureStore
-from basketflow.sources.tables import load_table
-from basketflow.sources.writers import read_columnar, write_columnar, write_partitioned
-from basketflow.workspace import run_folder
+from basketflow.sources.tables import load_table, table_path
+from basketflow.sources.writers import (
+    folders_in,
+    is_complete,
+    last_change,
+    mark_complete,
+    read_columnar,
+    write_columnar,
+    write_partitioned,
+)
+from basketflow.workspace import run_folder, storage_root
 
 TARGET_DAY = "2017-12-02"
 SCORING_DAY = "2017-12-04"
@@ -293,6 +301,23 @@ def stored_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY, root: str
     return read_columnar(spark, f"{root}/matrix")
 
 
+def shared_matrix(spark: SparkSession, data_dir: str, day=TARGET_DAY) -> DataFrame:
+    """The stored training matrix of target ``day``, built only if there is none of the present log.
+
+    Jobs that start at once may each build one; every one has a folder of its own.
+    """
+    files = "\n".join(sorted(load_table(spark, data_dir, "user_actions").inputFiles()))
+    source = f"{day} {last_change(spark, table_path(data_dir, 'user_actions'))} {hashlib.sha256(files.encode()).hexdigest()}"
+    root = f"{storage_root(spark)}/basketflow/matrices/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    for folder in folders_in(spark, root):
+        if is_complete(spark, folder, source):
+            return read_columnar(spark, f"{folder}/matrix")
+    folder = f"{root}/{uuid.uuid4().hex}"
+    matrix = stored_matrix(spark, data_dir, day, folder)
+    mark_complete(spark, folder, source)
+    return matrix
+
+
 def build_feature_matrix(spark, data_dir):
     """The labelled 77-column training matrix for the default target day."""
     return stored_matrix(spark, data_dir)
@@ -319,4 +344,4 @@ def _as_day(day: str | dt.date) -> dt.date:
 
 
 def label_balance_job(spark, data_dir):
-    return label_balance(stored_matrix(spark, data_dir))
+    return label_balance(shared_matrix(spark, data_dir))

@@ -2,8 +2,9 @@
 projection, the four purchase classifiers, their comparison, evaluation reports and the
 scoring of requested pairs for the day after the log ends.
 
-Fitted pipelines are saved under the session's shared storage folder; the scoring job
-loads the saved logistic pipeline (training it first when none is stored yet).
+All jobs over the same log share one stored matrix. Fitted pipelines are saved under the
+session's shared storage folder; the scoring job loads the saved logistic pipeline (training
+it first when none is stored yet).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from basketflow.operators import evaluation as EV
 from basketflow.operators import models as M
 from basketflow.operators.matrix import feature_matrix
-from basketflow.plans.feature_jobs import SCORING_DAY, stored_base, stored_matrix, stored_under
+from basketflow.plans.feature_jobs import SCORING_DAY, shared_matrix, stored_base, stored_under
 from basketflow.plans.inputs import coded_actions
 from basketflow.schema import MATRIX_FEATURES, MODEL_FEATURES
 from basketflow.sources.tables import load_table
@@ -41,24 +42,24 @@ def models_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def downsample_negatives_job(spark, data_dir, fraction: float = NEGATIVE_FRACTION):
-    return M.downsample_negatives(stored_matrix(spark, data_dir), fraction).select("user_id", "item_id", "label")
+    return M.downsample_negatives(shared_matrix(spark, data_dir), fraction).select("user_id", "item_id", "label")
 
 
 def train_test_split_job(spark, data_dir):
-    sampled = M.downsample_negatives(stored_matrix(spark, data_dir), NEGATIVE_FRACTION)
+    sampled = M.downsample_negatives(shared_matrix(spark, data_dir), NEGATIVE_FRACTION)
     return M.train_test_split(sampled.select("user_id", "item_id", "label"), TRAIN_FRACTION)
 
 
 def select_model_features_job(spark, data_dir):
-    return M.select_model_features(stored_matrix(spark, data_dir))
+    return M.select_model_features(shared_matrix(spark, data_dir))
 
 
 def scale_model_features_job(spark, data_dir):
-    return M.scale_features(M.select_model_features(stored_matrix(spark, data_dir)))
+    return M.scale_features(M.select_model_features(shared_matrix(spark, data_dir)))
 
 
 def pca_project_job(spark, data_dir):
-    scaled = M.scale_features(M.select_model_features(stored_matrix(spark, data_dir)))
+    scaled = M.scale_features(M.select_model_features(shared_matrix(spark, data_dir)))
     return M.pca_project(scaled, MODEL_FEATURES).select("user_id", "item_id", "pc1", "pc2", "pc3", "pc4")
 
 
@@ -97,7 +98,7 @@ def train_and_score(spark: SparkSession, matrix: DataFrame, name: str, model_pat
 
 def _train_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out = run_folder(spark, f"train_{name}")
-    matrix = stored_matrix(spark, data_dir, root=f"{out}/matrix")
+    matrix = shared_matrix(spark, data_dir)
     return train_and_score(spark, matrix, name, f"{models_folder(spark, data_dir)}/{name}", out)
 
 
@@ -132,7 +133,7 @@ def train_purchase_finder_job(spark, data_dir):
     threshold and a report that sets the result beside the rule "was in the cart" are stored.
     """
     out = run_folder(spark, "purchase_finder")
-    split = M.train_test_split(stored_matrix(spark, data_dir, root=f"{out}/matrix"), TRAIN_FRACTION)
+    split = M.train_test_split(shared_matrix(spark, data_dir), TRAIN_FRACTION)
     train, test = (split.where(F.col("part") == part).drop("part") for part in ("train", "test"))
     parts = M.train_test_split(train, 0.8, salt=TUNING_SALT)
     model = M.purchase_finder_pipeline().fit(M.weigh_classes(parts.where("part = 'train'").drop("part")))
@@ -166,7 +167,7 @@ def compare_models_job(spark, data_dir, parallelism: int = 4):
     tuning tools do, so small fits share the cluster instead of queueing.
     """
     out = run_folder(spark, "compare_models")
-    matrix = stored_matrix(spark, data_dir, root=f"{out}/matrix")
+    matrix = shared_matrix(spark, data_dir)
     models = models_folder(spark, data_dir)
 
     def fit(name):
@@ -209,19 +210,19 @@ def score_candidate_pairs_job(spark, data_dir, day: str = SCORING_DAY):
 
 def threshold_metrics_job(spark, data_dir):
     """Threshold table of a rule-based score: 1 for pairs carted in history, else 0."""
-    matrix = stored_matrix(spark, data_dir)
+    matrix = shared_matrix(spark, data_dir)
     scored = matrix.select("label", (F.col("ui2_cart_cnt") > 0).cast("double").alias("score"))
     return EV.threshold_metrics(scored, "score")
 
 
 def profile_columns_job(spark, data_dir):
-    return EV.profile_columns(stored_matrix(spark, data_dir), MATRIX_FEATURES)
+    return EV.profile_columns(shared_matrix(spark, data_dir), MATRIX_FEATURES)
 
 
 def feature_correlation_job(spark, data_dir):
-    return EV.feature_correlation(spark, stored_matrix(spark, data_dir), MATRIX_FEATURES)
+    return EV.feature_correlation(spark, shared_matrix(spark, data_dir), MATRIX_FEATURES)
 
 
 def select_features_chisq_job(spark, data_dir):
-    return EV.select_features_chisq(spark, stored_matrix(spark, data_dir), MATRIX_FEATURES, k=12)
+    return EV.select_features_chisq(spark, shared_matrix(spark, data_dir), MATRIX_FEATURES, k=12)
 

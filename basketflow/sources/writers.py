@@ -62,6 +62,19 @@ def is_complete(spark: SparkSession, path: str, source: str = "") -> bool:
         marker.close()
 
 
+def last_change(spark: SparkSession, path: str) -> str:
+    """When a file or folder last changed, and its size; a table written anew differs in one of them."""
+    p, fs = _fs_path(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{status.getModificationTime()} {status.getLen()}"
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders in folder ``path``; none if it doesn't exist."""
+    p, fs = _fs_path(spark, path)
+    return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def read_columnar(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None
 ) -> DataFrame:
