@@ -66,14 +66,7 @@ def spelling_variants(
     words = word_counts(docs).where((F.col("n") >= occurrences) & (F.length("word") >= letters))
     words = stored(words, f"{folder}/words")
     total, most = words.agg(F.count("*"), F.max("n")).first()
-    reduced = _keys(words, symbols or max(4, round(total**0.12)))
-
-    own = reduced.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("own").alias("key"))
-    is_long, name, one_edit = F.length("word") > LONG_WORD, F.xxhash64("word"), F.levenshtein("word", "other", 1) == 1
-    near = reduced.where(~is_long).select("word", F.explode("near").alias("key")).join(own, "key").where(one_edit)
-    long = reduced.where(is_long).select(name.alias("name"), F.explode("near").alias("key")).join(own, "key")
-    long = long.join(words.where(is_long).select("word", name.alias("name")), "name").where(one_edit)
-    near = near.unionByName(long.drop("name"))
+    near = near_words(words, symbols or max(4, round(total**0.12)))
     # The least of (-n, word) is the most frequent near word, and the first of those.
     best = near.groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct(-F.col("other_n"), F.col("other"))).alias("best")
@@ -104,6 +97,20 @@ def spelling_variants(
     )
 
 
+def near_words(words: DataFrame, symbols: int) -> DataFrame:
+    """word, other, other_n: all pairs of ``words`` (word, n) that are one edit apart, in both directions."""
+    reduced = _keys(words, symbols)
+    own = reduced.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("own").alias("key"))
+    # Spark can't foresee how many neighbours a word has: unless told to merge, it may take their
+    # whole list for a small table and send it to every executor.
+    own = own.hint("merge")
+    is_long, name, one_edit = F.length("word") > LONG_WORD, F.xxhash64("word"), F.levenshtein("word", "other", 1) == 1
+    near = reduced.where(~is_long).select("word", F.explode("near").alias("key")).join(own, "key").where(one_edit)
+    long = reduced.where(is_long).select(name.alias("name"), F.explode("near").alias("key")).join(own, "key")
+    long = long.join(words.where(is_long).select("word", name.alias("name")), "name").where(one_edit)
+    return near.unionByName(long.drop("name")).drop("key")
+
+
 def _keys(words: DataFrame, symbols: int) -> DataFrame:
     """Adds the hash of each word's reduced form (own) and of all its neighbours (near array<long>)."""
 

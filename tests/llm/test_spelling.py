@@ -71,3 +71,13 @@ def test_neighbour_keys_are_distinct_and_complete():
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("short",)], "text string")).collect() == []
+
+
+def test_lists_of_neighbours_are_not_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([("colour", 9), ("colours", 5)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"), 4)
+    pairs.explain()
+    # Only the full names of long words, which are few, are small enough for that.
+    neighbours = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "key" in line]
+    assert neighbours and all("SortMergeJoin" in line for line in neighbours)
+    assert {tuple(r) for r in pairs.collect()} == {("colour", "colours", 5), ("colours", "colour", 9)}
