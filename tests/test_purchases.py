@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -47,6 +48,16 @@ def test_items_bought_together_with_a_very_active_user(spark, block):
     assert {tuple(r) for r in affinity.bought_together(log, block=block).collect()} == expected
 
 
+def test_most_pairs_of_one_buyer_are_not_listed(spark):
+    """A user bought so many items that listing all pairs takes many minutes."""
+    wide = spark.range(100_000).select(F.lit(0).cast("long").alias("user_id"), F.col("id").alias("item_id"))
+    others = wide.select((F.col("item_id") + 1 - F.col("item_id") % 2).alias("user_id"), "item_id")
+    began = time.monotonic()
+    found = affinity.bought_together(wide.union(others).withColumn("behavior_type", F.lit(4)))
+    assert found.where("buyers = 2 and share = 1 and abs(item_id - other_item_id) = 1").count() == found.count() == 100_000
+    assert time.monotonic() - began < 60
+
+
 def test_order_of_steps_counts(spark):
     steps = {1: [(1, 5), (3, 5), (4, 5)], 2: [(3, 1), (1, 2), (4, 3)], 3: [(1, 9), (3, 4), (3, 11), (4, 10), (4, 15)], 4: [(4, 1)]}
     rows = [(user, 7, code, time, None) for user, own in steps.items() for code, time in own] + [(9, 7, 1, None, None)]
