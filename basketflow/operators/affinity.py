@@ -99,13 +99,19 @@ def _pairs_of_busiest(busy: DataFrame, top: int, least_buyers: int) -> DataFrame
     return pairs.select("item_id", "other_item_id", "buyers")
 
 
-def bought_instead(log: DataFrame, catalog: DataFrame, top: int = 10, least_users: int = 2) -> DataFrame:
+def bought_instead(
+    log: DataFrame, catalog: DataFrame, top: int = 10, least_users: int = 2, block: int = BASKET_BLOCK
+) -> DataFrame:
     """For each item, the ``top`` items of its category that users bought after viewing but not buying it.
 
     ``log`` is the coded action log; rows without a time are left out. ``catalog`` has one category
     for each item. The log is first reduced to one row for each user and item with the first view and
     the last purchase, which decide whether a purchase came no earlier than some view.
 
+    A switch needs several users, so most switches of a user who saw far more than others don't count.
+    The times of the few busiest users, if they make more than ``block`` * ``block`` pairs, are therefore
+    noted at each item and looked up for the pairs that other users, or several of them, make.
+
     Returns item_id, rank int, other_item_id, users long, share double (of those who viewed the item
     and never bought it).
     """
@@ -118,19 +124,50 @@ def bought_instead(log: DataFrame, catalog: DataFrame, top: int = 10, least_user
     )
     left = seen.where("viewed is not null and bought is null").select("user_id", "item_category", "item_id", "viewed")
     taken = seen.where("bought is not null").select("user_id", "item_category", F.col("item_id").alias("other_item_id"), "bought")
+    sizes = left.groupBy("user_id", "item_category").agg(F.count("*").alias("n_left")).join(
+        taken.groupBy("user_id", "item_category").agg(F.count("*").alias("n_taken")), ["user_id", "item_category"]
+    )
+    sizes = sizes.groupBy("user_id").agg(F.sum(F.col("n_left") * F.col("n_taken")).alias("pairs"))
+    busiest = _busiest(sizes.where(F.col("pairs") > block * block), "pairs")
+    by_busiest = F.col("user_id").isin(busiest)
     switched = (
-        left.join(taken, ["user_id", "item_category"])
+        left.where(~by_busiest).join(taken.where(~by_busiest), ["user_id", "item_category"])
         .where("bought >= viewed")
         .groupBy("item_id", "other_item_id")
         .agg(F.count("*").alias("users"))
-        .where(F.col("users") >= least_users)
     )
+    if busiest:
+        switched = _with_busiest(switched, seen.where(by_busiest), busiest, least_users)
+    switched = switched.where(F.col("users") >= least_users)
     viewers = left.groupBy("item_id").agg(F.count("*").alias("viewers"))
     return _best(switched, "users", top).join(viewers, "item_id").select(
         "item_id", "rank", "other_item_id", "users", (F.col("users") / F.col("viewers")).alias("share")
     )
 
 
+def _with_busiest(switched: DataFrame, seen: DataFrame, busiest: list[int], least_users: int) -> DataFrame:
+    """Adds the switches of the ``busiest`` users, whose views and purchases are ``seen``, to those counted.
+
+    Pairs that fewer than ``least_users`` of them and nobody else make are left out.
+    """
+
+    def times(column: str, condition: str) -> Column:
+        return F.array(*[F.max(F.when((F.col("user_id") == user) & F.expr(condition), F.col(column))) for user in busiest])
+
+    items = seen.groupBy("item_id", "item_category").agg(
+        times("viewed", "bought is null").alias("views"), times("bought", "true").alias("buys")
+    )
+    several = {name: F.size(F.array_compact(name)) >= least_users for name in ("views", "buys")}
+    bought = items.where(several["buys"]).select("item_category", F.col("item_id").alias("other_item_id"))
+    shared = items.where(several["views"]).join(bought, "item_category")
+    shared = shared.select("item_id", "other_item_id", F.lit(0).cast("long").alias("users"))
+    pairs = switched.unionByName(shared).groupBy("item_id", "other_item_id").agg(F.sum("users").alias("users"))
+    pairs = pairs.join(items.select("item_id", "views"), "item_id", "left")
+    pairs = pairs.join(items.select(F.col("item_id").alias("other_item_id"), "buys"), "other_item_id", "left")
+    more = sum(F.when(F.col("buys")[k] >= F.col("views")[k], 1).otherwise(0) for k in range(len(busiest)))
+    return pairs.select("item_id", "other_item_id", (F.col("users") + more).alias("users"))
+
+
 def _best(pairs: DataFrame, count: str, top: int) -> DataFrame:
     by_count = Window.partitionBy("item_id").orderBy(F.desc(count), "other_item_id")
     return pairs.withColumn("rank", F.row_number().over(by_count).cast("int")).where(F.col("rank") <= top)

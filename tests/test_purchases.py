@@ -58,6 +58,39 @@ def test_most_pairs_of_one_buyer_are_not_listed(spark):
     assert time.monotonic() - began < 60
 
 
+def test_most_switches_of_one_viewer_are_not_listed(spark):
+    """A user saw and bought so many items that listing all pairs takes many minutes."""
+    wide = spark.range(100_000).select(F.lit(0).cast("long").alias("user_id"), F.col("id").alias("item_id"))
+    others = wide.select((F.col("item_id") + 1 - F.col("item_id") % 2).alias("user_id"), "item_id")
+    began = time.monotonic()
+    log = wide.union(others).withColumn("behavior_type", F.when(F.col("item_id") % 2 == 0, 1).otherwise(4))
+    catalog = wide.select("item_id", F.lit(1).cast("long").alias("item_category"))
+    found = affinity.bought_instead(log.withColumn("epoch_s", F.lit(5).cast("long")), catalog)
+    assert found.where("users = 2 and share = 1 and other_item_id = item_id + 1").count() == found.count() == 50_000
+    assert time.monotonic() - began < 60
+
+
+@pytest.mark.parametrize("block", [1, 256])
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_items_bought_instead_with_very_active_users(spark, block, least):
+    """With tiny blocks, the busiest users are counted apart; all switches are counted by hand."""
+    draw = random.Random(6)
+    log = [(u, draw.randrange(40), draw.choice([1, 1, 4]), draw.randrange(9)) for u in range(14) for _ in range(8 + 50 * (u < 10))]
+    viewed, bought = defaultdict(set), defaultdict(set)
+    for user, item, code, at in log:
+        (viewed if code == 1 else bought)[user, item].add(at)
+    left = {key: min(times) for key, times in viewed.items() if key not in bought}
+    viewers = Counter(item for _, item in left)
+    switches = Counter((a, b) for (u, a), t in left.items() for (v, b), times in bought.items() if u == v and a % 2 == b % 2 and max(times) >= t)
+    expected = set()
+    for item in viewers:
+        best = sorted((-n, other) for (own, other), n in switches.items() if own == item and n >= least)[:10]
+        expected |= {(item, rank, other, -n, -n / viewers[item]) for rank, (n, other) in enumerate(best, 1)}
+    rows = spark.createDataFrame(log, "user_id long, item_id long, behavior_type int, epoch_s long")
+    catalog = spark.range(40).select(F.col("id").alias("item_id"), (F.col("id") % 2).alias("item_category"))
+    assert {tuple(r) for r in affinity.bought_instead(rows, catalog, least_users=least, block=block).collect()} == expected
+
+
 def test_order_of_steps_counts(spark):
     steps = {1: [(1, 5), (3, 5), (4, 5)], 2: [(3, 1), (1, 2), (4, 3)], 3: [(1, 9), (3, 4), (3, 11), (4, 10), (4, 15)], 4: [(4, 1)]}
     rows = [(user, 7, code, time, None) for user, own in steps.items() for code, time in own] + [(9, 7, 1, None, None)]
