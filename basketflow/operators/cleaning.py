@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators.spread import tasks_for
 from basketflow.schema import ACTION_CODES
 
 ACTION_COLUMNS = ["user_id", "item_id", "item_category", "behavior_type", "timestamp"]
@@ -34,7 +35,9 @@ def rejection_reason(first_day: str | dt.date, last_day: str | dt.date) -> Colum
 
 def count_valid_rows(actions: DataFrame, first_day: str | dt.date, last_day: str | dt.date) -> DataFrame:
     """Each distinct valid row with the number of its ``copies``."""
-    valid = actions.where(rejection_reason(first_day, last_day).isNull())
+    valid = actions.where(rejection_reason(first_day, last_day).isNull()).select(*ACTION_COLUMNS)
+    # Few rows are copies: grouping them before they are dealt out would only hold them twice.
+    valid = valid.repartition(tasks_for(actions), *ACTION_COLUMNS)
     return valid.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
