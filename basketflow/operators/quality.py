@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.codes import epoch_date, ratio
+from basketflow.operators.spread import tasks_for
 from basketflow.schema import ACTION_CODES
 
 QUALITY_CHECKS = ("null_timestamp", "time_outside_span", "unknown_behavior", "null_category", "repeated_row")
@@ -23,7 +24,8 @@ def action_log_quality_report(
     distinct row; every check is then a weighted conditional count in one aggregate.
     """
     cols = ["user_id", "item_id", "item_category", "behavior_type", "timestamp"]
-    distinct_rows = actions.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = actions.select(*cols).repartition(tasks_for(actions), *cols)
+    distinct_rows = dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     start = F.lit(dt.date.fromisoformat(str(span_start)))
     end = F.lit(dt.date.fromisoformat(str(span_end)))
     day = epoch_date("timestamp")
