@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.operators.spread import tasks_for
 from basketflow.schema import BUY, CART, CLICK, FAVOURITE
 
 
@@ -16,29 +17,30 @@ def with_session_start(log: DataFrame, gap_s: int = 1800) -> DataFrame:
     spread over many tasks. A table of one row per user and hour carries the visit that is still
     open from one hour to the next.
     """
-    rows = log.where("epoch_s is not null").withColumn("_slot", F.floor(F.col("epoch_s") / 3600))
-    in_slot = Window.partitionBy("user_id", "_slot").orderBy("epoch_s")
+    # NULL is a user too, but a join finds it only by two columns without NULL.
+    user, slot = ["_user", "_unknown"], ["_user", "_unknown", "_slot"]
+    rows = log.where("epoch_s is not null").withColumns({
+        "_user": F.coalesce("user_id", F.lit(0)),
+        "_unknown": F.col("user_id").isNull(),
+        "_slot": F.floor(F.col("epoch_s") / 3600),
+    })
+    rows = rows.repartition(tasks_for(log), *slot)
+    in_slot = Window.partitionBy(*slot).orderBy("epoch_s")
     time = F.col("epoch_s")
     # The start of the latest visit that begins after a pause inside the hour.
     rows = rows.withColumn("_start", F.when(time - F.lag(time).over(in_slot) > gap_s, time))
     rows = rows.withColumn("_start", F.max("_start").over(in_slot))
 
-    slots = rows.groupBy("user_id", "_slot").agg(
+    slots = rows.groupBy(*slot).agg(
         F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_latest")
     )
-    by_slot = Window.partitionBy("user_id").orderBy("_slot")
+    by_slot = Window.partitionBy(*user).orderBy("_slot")
     before = F.lag("_last").over(by_slot)
     slots = slots.withColumn("_opened", F.when(before.isNull() | (F.col("_first") - before > gap_s), F.col("_first")))
     slots = slots.withColumn("_latest", F.coalesce("_latest", "_opened"))
     earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
-    open_visit = slots.select(
-        F.col("user_id").alias("_user"),
-        F.col("_slot").alias("_user_slot"),
-        F.coalesce("_opened", F.max("_latest").over(earlier)).alias("_carried"),
-    )
-
-    same_slot = rows.user_id.eqNullSafe(open_visit._user) & (rows._slot == open_visit._user_slot)
-    started = rows.join(open_visit, same_slot).withColumn("session_start", F.coalesce("_start", "_carried"))
+    open_visit = slots.select(*slot, F.coalesce("_opened", F.max("_latest").over(earlier)).alias("_carried"))
+    started = rows.join(open_visit, slot).withColumn("session_start", F.coalesce("_start", "_carried"))
     return started.select(*log.columns, "session_start")
 
 

@@ -2,13 +2,14 @@
 
 import pytest
 
-from basketflow.operators import cleaning, quality, spread
+from basketflow.operators import cleaning, quality, sessions, spread
 from basketflow.plans import inputs
 from tests.test_plans import plan
 
 JOBS = {
     "clean log": lambda log, coded, folder: cleaning.count_valid_rows(log, "2017-11-25", "2017-12-03"),
     "quality report": lambda log, coded, folder: quality.action_log_quality_report(log),
+    "visits": lambda log, coded, folder: sessions.user_sessions(coded),
 }
 
 
