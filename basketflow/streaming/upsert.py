@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.operators.spread import tasks_for
 from basketflow.plans.inputs import coded_actions
 from basketflow.schema import BUY, CART, CLICK, FAVOURITE
 from basketflow.sources.writers import is_complete, mark_complete, write_columnar
@@ -77,7 +78,8 @@ class PairCountTable:
 
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id", "item_id").agg(
+        dealt = rows.repartition(tasks_for(rows), "user_id", "item_id")
+        return dealt.groupBy("user_id", "item_id").agg(
             *[F.sum(n).cast("long").alias(n) for _, n in COUNT_NAMES], F.max("date").alias("last_date")
         )
 

@@ -4,6 +4,7 @@ import pytest
 
 from basketflow.operators import cleaning, quality, sessions, spread
 from basketflow.plans import inputs
+from basketflow.streaming.upsert import PairCountTable
 from tests.test_plans import plan
 
 JOBS = {
@@ -25,3 +26,11 @@ def test_tasks_follow_the_rows(spark, log, tmp_path, monkeypatch, job):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 30)
     found = JOBS[job](log, inputs.coded_actions(spark, str(tmp_path)), tmp_path)
     assert ", 34), REPARTITION_BY_NUM" in plan(found)
+
+
+def test_tasks_follow_the_rows_of_pair_counts(spark, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 30)
+    table = PairCountTable(spark, f"{tmp_path}/pairs")
+    table.merge_dates(inputs.coded_actions(spark, str(tmp_path)))
+    assert ", 34), REPARTITION_BY_NUM" in plan(table.read())
+    assert table.read().count() == 1000
