@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketflow.operators.spread import tasks_for
 from basketflow.sources.writers import COMPLETE_MARKER, is_complete, mark_complete, read_columnar, write_columnar
 
 #: Batches after which stored changes are folded into one table.
@@ -48,12 +49,15 @@ class KeyedDeltaTable:
     of the newest batch. ``compact`` folds everything up to the newest batch into
     ``snapshots/upto=<id>``; later reads take that snapshot plus only the newer deltas,
     which partition pruning on ``batch`` skips straight to. Writes cost the changed keys only.
+
+    A read deals the rows to tasks by the keys ``dealt_by`` (all keys, if not given).
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], dealt_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.dealt_by = dealt_by or keys
 
     def exists(self) -> bool:
         return _exists(self.spark, f"{self.root}/deltas")
@@ -100,10 +104,15 @@ class KeyedDeltaTable:
         """The table as of the newest batch, or as it was before batch ``before``."""
         values = [c for c in columns if c not in self.keys]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-        return self._versions(columns, before).groupBy(*self.keys).agg(newest.alias("_row")).select(
+        versions = self._versions(columns, before)
+        return versions.repartition(tasks_for(versions), *self.dealt_by).groupBy(*self.keys).agg(newest.alias("_row")).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
 
+    def tasks(self, before: int | None = None) -> int:
+        """How many tasks a read deals the rows to."""
+        return tasks_for(self._versions(self.keys, before))
+
     def compact(self, columns: list[str], before: int | None = None) -> None:
         """Stores the table as a snapshot covering every batch written so far, or those before ``before``."""
         deltas = read_columnar(self.spark, f"{self.root}/deltas")

@@ -5,6 +5,7 @@ import pytest
 from basketflow.operators import cleaning, quality, sessions, spread
 from basketflow.plans import inputs
 from basketflow.streaming.upsert import PairCountTable
+from basketflow.streaming.visits import VisitTable
 from tests.test_plans import plan
 
 JOBS = {
@@ -34,3 +35,16 @@ def test_tasks_follow_the_rows_of_pair_counts(spark, log, tmp_path, monkeypatch)
     table.merge_dates(inputs.coded_actions(spark, str(tmp_path)))
     assert ", 34), REPARTITION_BY_NUM" in plan(table.read())
     assert table.read().count() == 1000
+
+
+def test_tasks_follow_the_rows_of_stored_visits(spark, log, tmp_path, monkeypatch):
+    """Also where one visit holds most rows. An unknown user has visits too."""
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 30)
+    coded = inputs.coded_actions(spark, str(tmp_path)).selectExpr("nullif(user_id, 3) user_id", "* except (user_id)")
+    table = VisitTable(spark, f"{tmp_path}/visits")
+    for number in (0, 1):
+        table.update(coded.where(f"item_id % 2 = {number}"), number)
+    found = table.read()
+    assert plan(found).count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan(found)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, sessions.user_sessions(coded).collect()), key=str)
+    assert found.count() == 7
