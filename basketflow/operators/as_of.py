@@ -35,7 +35,9 @@ def totals_as_of(facts: DataFrame, asked: DataFrame, keys: list[str]) -> DataFra
     ``asked`` holds ``keys`` and date; repeated rows count once. Keys may be NULL. Returns keys,
     date and the columns of ``facts``, without the rows that have no earlier facts.
     """
-    daily = rollup(facts, [*keys, "date"]).withColumn("asked", F.lit(False))
+    # The facts of one pair are few already; those of a busy user or item are first added up for each date.
+    daily = facts if {"user_id", "item_id"} <= set(keys) else rollup(facts, [*keys, "date"])
+    daily = daily.select(*keys, "date", *COUNTS, *LATEST, F.lit(False).alias("asked"))
     asked = asked.where("date is not null").select(*keys, "date", F.lit(True).alias("asked")).distinct()
     # On its own date, a question comes before the facts.
     so_far = Window.partitionBy(*keys).orderBy("date", F.desc("asked")).rowsBetween(Window.unboundedPreceding, 0)

@@ -336,7 +336,7 @@ def feature_matrix_by_day(
     facts = keep(daily_facts(coded_actions(spark, data_dir, until=next_day(last))), "facts")
     days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
     examples = keep(labels_of_days(facts, days), "examples")
-    return keep(features_as_of(facts, examples, keep=keep), "matrix")
+    return keep(features_as_of(history_slice(facts, last), examples, keep=keep), "matrix")
 
 
 def _as_day(day: str | dt.date) -> dt.date:

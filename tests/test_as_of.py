@@ -10,6 +10,7 @@ from basketflow.operators.matrix import feature_matrix
 from basketflow.plans.feature_jobs import feature_matrix_by_day
 from basketflow.plans.inputs import coded_actions
 from tests.compare import assert_same_rows
+from tests.test_plans import plan
 
 FIRST = dt.date(2017, 12, 1)
 CODED = "user_id long, item_id long, item_category long, behavior_type int, epoch_s long, date date"
@@ -59,6 +60,14 @@ def test_totals_by_hand(spark, small_log):
     assert found.count() == len(expected)
 
 
+def test_facts_of_pairs_are_shuffled_once(spark, small_log, tmp_path):
+    daily_facts(small_log).write.parquet(f"{tmp_path}/facts")
+    facts = spark.read.parquet(f"{tmp_path}/facts")
+    found = plan(totals_as_of(facts, facts.select("user_id", "item_id", "date"), ["user_id", "item_id"]))
+    # One for the distinct questions, one for the running totals.
+    assert found.count("Exchange hashpartitioning") == 2
+
+
 def test_job_equals_the_matrix_of_each_day(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         found = feature_matrix_by_day(spark, folder, "2017-12-01", "2017-12-02").toPandas()
